@@ -13,8 +13,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from railyard.plans import analytics as A
+from railyard.plans import calendars as C
+from railyard.plans import export as E
 from railyard.plans import routes as R
+from railyard.plans import shapes as SH
+from railyard.plans import stops as S
 from railyard.plans import timetable as T
+from railyard.plans import transfers as TR
 from railyard.sources import export_files as X
 from railyard.sources import line_files as L
 from railyard.sources.tables import ExportTables
@@ -119,3 +125,251 @@ class Conversion:
     def orphan_trips(self) -> DataFrame:
         typed = self.routes.filter(F.col("route_type").isNotNull()).select("route_id")
         return self.trips.join(typed, "route_id", "left_anti").select("trip_id", "route_id")
+
+    # ------------------------------------------------------------- calendars
+    @cached_property
+    def service_periods(self) -> DataFrame:
+        return C.service_periods(self.staging_table("ServiceRestriction"))
+
+    @cached_property
+    def feed_range(self) -> DataFrame:
+        return C.feed_range(self.service_periods)
+
+    @cached_property
+    def service_days(self) -> DataFrame:
+        return C.service_days(self.service_periods)
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        return C.build_calendar(self.spark, self.service_periods, self.service_days)
+
+    @cached_property
+    def holiday_dates(self) -> DataFrame:
+        return C.holiday_dates(self.spark, self.feed_range)
+
+    @cached_property
+    def holiday_exceptions(self) -> DataFrame:
+        return C.holiday_exceptions(self.spark, self.holiday_dates)
+
+    @cached_property
+    def calendar_dates(self) -> DataFrame:
+        mask = C.mask_exceptions(self.service_days, self.calendar)
+        return C.build_calendar_dates(mask, self.holiday_exceptions)
+
+    @cached_property
+    def used_services(self) -> DataFrame:
+        return self.calendar.join(self.trips.select("service_id").distinct(), "service_id", "left_semi")
+
+    @cached_property
+    def used_service_dates(self) -> DataFrame:
+        return self.calendar_dates.join(self.trips.select("service_id").distinct(), "service_id", "left_semi")
+
+    @cached_property
+    def running_dates(self) -> DataFrame:
+        return C.service_running_dates(self.calendar, self.calendar_dates)
+
+    @cached_property
+    def representative_dates(self) -> DataFrame:
+        per_service = C.representative_service_dates(self.calendar, self.calendar_dates, self.as_of, self.since)
+        return SH.representative_dates(self.trips, per_service)
+
+    # ----------------------------------------------------------------- stops
+    @cached_property
+    def stop_owners(self) -> DataFrame:
+        return S.owners(self.staging)
+
+    @cached_property
+    def located_stops(self) -> DataFrame:
+        return S.located_owners(self.stop_owners)
+
+    @cached_property
+    def stops(self) -> DataFrame:
+        return S.build_stops(self.located_stops)
+
+    @cached_property
+    def used_stops(self) -> DataFrame:
+        return S.used_stops(self.stops, self.stop_times)
+
+    def stop_names(self) -> DataFrame:
+        return S.stop_names(self.staging, S.stations(self.staging))
+
+    def stop_zones(self) -> DataFrame:
+        return S.stop_zones(self.staging, S.stations(self.staging))
+
+    def stop_coordinates(self) -> DataFrame:
+        return S.stop_coordinates(self.located_stops)
+
+    def flagged_stops(self) -> DataFrame:
+        return S.flagged_stops(self.stop_owners)
+
+    # ------------------------------------------------------------- transfers
+    @cached_property
+    def transfer_protection(self) -> DataFrame:
+        return self.staging_table("TransferProtection")
+
+    @cached_property
+    def transfer_rules(self) -> DataFrame:
+        return TR.transfer_rules(self.transfer_protection)
+
+    @cached_property
+    def transfer_arrivals_full(self) -> DataFrame:
+        return TR.transfer_arrivals(self.transfer_rules, self.stop_time_rows)
+
+    @cached_property
+    def transfer_connections(self) -> DataFrame:
+        return TR.transfer_connections(self.transfer_arrivals_full, self.stop_time_rows)
+
+    @cached_property
+    def transfers(self) -> DataFrame:
+        return TR.build_transfers(self.transfer_connections)
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return TR.assign_blocks(self.transfer_arrivals_full, self.transfer_connections)
+
+    def transfer_rule_coverage(self) -> DataFrame:
+        return TR.transfer_rule_coverage(
+            self.transfer_protection, self.transfer_rules, self.transfer_arrivals_full, self.transfer_connections
+        )
+
+    @cached_property
+    def trips_with_blocks(self) -> DataFrame:
+        b = self.blocks.select("trip_id", F.col("block_id").alias("assigned_block"))
+        t = self.trips.join(b, "trip_id", "left")
+        return t.select(
+            "route_id",
+            "service_id",
+            "trip_id",
+            "trip_headsign",
+            "trip_short_name",
+            "direction_id",
+            F.coalesce("assigned_block", "block_id").alias("block_id"),
+            "shape_id",
+        )
+
+    # ---------------------------------------------------------------- shapes
+    @cached_property
+    def trip_sequences(self) -> DataFrame:
+        return T.trip_sequences(self.trip_table)
+
+    @cached_property
+    def trip_endpoints(self) -> DataFrame:
+        return T.trip_endpoints(self.trip_table)
+
+    @cached_property
+    def shape_assignment(self) -> DataFrame:
+        return SH.shape_assignment(self.trips, self.trip_sequences)
+
+    def shape_requests(self) -> DataFrame:
+        return SH.shape_requests(
+            self.shape_assignment, self.representative_dates, self.trip_endpoints, self.trip_sequences
+        )
+
+    @cached_property
+    def usable_responses(self) -> DataFrame:
+        return SH.usable_responses(self.tables.planner_responses)
+
+    @cached_property
+    def shapes(self) -> DataFrame:
+        return SH.shape_points(self.usable_responses)
+
+    @cached_property
+    def shape_headsigns(self) -> DataFrame:
+        return SH.shape_headsigns(self.usable_responses)
+
+    def apply_shapes(self) -> DataFrame:
+        return SH.apply_shapes(self.trips, self.shape_assignment, self.shape_headsigns)
+
+    # ------------------------------------------------------------- analytics
+    def trip_service_dates(self) -> DataFrame:
+        return A.trip_service_dates(self.trips, self.running_dates)
+
+    def daily_departures_per_stop(self) -> DataFrame:
+        return A.daily_departures_per_stop(self.stop_time_rows, self.running_dates)
+
+    def daily_trips_per_route(self) -> DataFrame:
+        return A.daily_trips_per_route(self.trips, self.running_dates)
+
+    def route_summary(self) -> DataFrame:
+        return A.route_summary(self.routes, self.trips, self.stop_time_rows)
+
+    def departures_per_stop_hour(self) -> DataFrame:
+        return A.departures_per_stop_hour(self.stop_time_rows)
+
+    def station_route_counts(self) -> DataFrame:
+        return A.station_route_counts(self.stop_time_rows, self.stops)
+
+    def trip_duration_by_route(self) -> DataFrame:
+        return A.trip_duration_by_route(self.trip_table)
+
+    def approx_daily_active_stops(self) -> DataFrame:
+        return A.approx_daily_active_stops(self.stop_time_rows, self.routes, self.running_dates)
+
+    def approx_headway_quantiles(self) -> DataFrame:
+        return A.approx_headway_quantiles(self.stop_time_rows)
+
+    def block_sizes(self) -> DataFrame:
+        return TR.block_sizes(self.blocks, self.trips)
+
+    def stop_time_order_check(self) -> DataFrame:
+        return T.stop_time_order_check(self.trip_table)
+
+    # ---------------------------------------------------------------- export
+    def feed(self) -> dict[str, DataFrame]:
+        """The seven exported tables, pruned."""
+        return {
+            "agency": self.agency,
+            "stops": self.used_stops,
+            "routes": self.routes.filter(F.col("route_type").isNotNull()),
+            "trips": self.trips_with_blocks.select(*E.TRIP_EXPORT_COLUMNS),
+            "stop_times": self.stop_times,
+            "calendar": self.used_services,
+            "calendar_dates": self.used_service_dates,
+        }
+
+    def export_feed(self, path: str, single_file: bool = False) -> DataFrame:
+        return E.write_feed(self.spark, self.feed(), path, single_file)
+
+    def feed_integrity_report(self) -> DataFrame:
+        return E.integrity_report(self.feed())
+
+    def feed_summary(self) -> DataFrame:
+        """Row count per table of the pruned feed (lazy; one aggregate each)."""
+        out = None
+        for name, df in self.feed().items():
+            c = df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+            out = c if out is None else out.unionByName(c)
+        return out
+
+    def feed_rejects(self) -> DataFrame:
+        """All rows dropped or degraded by any stage: stage, reason, file, line_no, detail."""
+        load = X.load_rejects(self.tables).select(
+            F.lit("load").alias("stage"), "reason", "file", "line_no", F.col("section").alias("detail")
+        )
+        tt = self.timetable_rejects().select(
+            F.lit("timetable").alias("stage"), "reason", "file", "line_no", F.lit(None).cast("string").alias("detail")
+        )
+        flagged = self.flagged_stops().select(
+            F.lit("stops").alias("stage"), "reason", F.lit(None).cast("string").alias("file"),
+            F.lit(None).cast("bigint").alias("line_no"), F.col("stop_id").alias("detail")
+        )
+        orphans = self.orphan_trips().select(
+            F.lit("export").alias("stage"), F.lit("orphan_trip").alias("reason"), F.lit(None).cast("string").alias("file"),
+            F.lit(None).cast("bigint").alias("line_no"), F.col("trip_id").alias("detail")
+        )
+        unsupported = self.transfer_rule_coverage().filter(~F.col("supported")).select(
+            F.lit("transfers").alias("stage"), F.lit("unsupported_day_type").alias("reason"), "file", "line_no",
+            F.lit(None).cast("string").alias("detail")
+        )
+        malformed = SH.malformed_responses(self.tables.planner_responses).select(
+            F.lit("shapes").alias("stage"), F.lit("malformed_response").alias("reason"), F.lit(None).cast("string").alias("file"),
+            F.lit(None).cast("bigint").alias("line_no"), F.col("shape_id").alias("detail")
+        )
+        undated = self.trips.join(self.representative_dates, "trip_id", "left_anti").select(
+            F.lit("shapes").alias("stage"), F.lit("undated_trip").alias("reason"), F.lit(None).cast("string").alias("file"),
+            F.lit(None).cast("bigint").alias("line_no"), F.col("trip_id").alias("detail")
+        )
+        out = load
+        for part in (tt, flagged, orphans, unsupported, malformed, undated):
+            out = out.unionByName(part)
+        return out
