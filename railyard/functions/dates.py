@@ -44,4 +44,4 @@ def mask_words(vt: Column) -> Column:
 def mask_bit(word: Column, day_of_month: Column) -> Column:
     """Bit ``day - 1`` (least significant first) of a hex word, as boolean."""
     value = F.conv(word, 16, 10).cast("bigint")
-    return F.shiftright(value, day_of_month - 1).bitwiseAND(F.lit(1)) == 1
+    return F.getbit(value, day_of_month - 1) == 1

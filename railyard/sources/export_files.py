@@ -202,7 +202,7 @@ class Staging:
         cols = STAGING_COLUMNS[name]
         kept = self.records.filter((F.col("section") == name) & (F.col("status") == "kept"))
         typed = [
-            F.expr(f"try_cast(fields[{pos - 1}] as {typ})").alias(col) if typ != "string" else field(F.col("fields"), pos).alias(col)
+            (field(F.col("fields"), pos).try_cast(typ) if typ != "string" else field(F.col("fields"), pos)).alias(col)
             for col, (pos, typ) in cols.items()
         ]
         return kept.select("file", "line_no", "input", *typed)
