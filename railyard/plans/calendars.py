@@ -115,12 +115,21 @@ def weekly_pattern(periods: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def default_services(spark: SparkSession, rng: DataFrame, existing: DataFrame) -> DataFrame:
-    """The six day-type services over the feed range, unless the id exists."""
-    rows = [(sid, *flags) for sid, flags in DEFAULT_SERVICES]
-    lit = spark.createDataFrame(rows, "service_id string, " + ", ".join(f"{d} int" for d in WEEKDAYS))
-    # The feed range is a single row.
-    crossed = lit.crossJoin(F.broadcast(rng.select(F.col("date_from").alias("start_date"), F.col("date_to").alias("end_date"))))
-    return crossed.join(existing.select("service_id"), "service_id", "left_anti").select(*CALENDAR_COLUMNS)
+    """The six day-type services over the feed range, unless the id exists.
+
+    The feed range is a single aggregated row; the services are generated from
+    it with ``explode`` over a literal array, so no join is needed.
+    """
+    services = F.array(
+        *[
+            F.struct(F.lit(sid).alias("service_id"), *[F.lit(v).alias(d) for d, v in zip(WEEKDAYS, flags)])
+            for sid, flags in DEFAULT_SERVICES
+        ]
+    )
+    rows = rng.select(
+        F.col("date_from").alias("start_date"), F.col("date_to").alias("end_date"), F.explode(services).alias("s")
+    ).select("s.*", "start_date", "end_date")
+    return rows.join(existing.select("service_id"), "service_id", "left_anti").select(*CALENDAR_COLUMNS)
 
 
 def build_calendar(spark: SparkSession, periods: DataFrame, days: DataFrame) -> DataFrame:
@@ -130,28 +139,42 @@ def build_calendar(spark: SparkSession, periods: DataFrame, days: DataFrame) ->
 
 
 def holiday_dates(spark: SparkSession, rng: DataFrame) -> DataFrame:
-    """Holidays of every year from the year of date_from to that of date_to."""
+    """Holidays of every year from the year of date_from to that of date_to.
+
+    Years come from the one-row feed range; the rule lists are literal arrays
+    exploded per year, so the result has a few rows per year.
+    """
     years = rng.select(F.explode(F.sequence(F.year("date_from"), F.year("date_to"))).alias("year"))
-    fixed = spark.createDataFrame(FIXED_HOLIDAYS, "month int, day int, name string")
-    easter = spark.createDataFrame(EASTER_HOLIDAYS, "offset int, name string")
-    single = spark.createDataFrame(SINGLE_YEAR_HOLIDAYS, "year int, month int, day int, name string")
-    f = years.crossJoin(F.broadcast(fixed)).select(
-        F.make_date("year", "month", "day").alias("date"), "name"
+    fixed = F.array(*[F.struct(F.lit(m).alias("month"), F.lit(d).alias("day"), F.lit(n).alias("name")) for m, d, n in FIXED_HOLIDAYS])
+    easter = F.array(*[F.struct(F.lit(o).alias("offset"), F.lit(n).alias("name")) for o, n in EASTER_HOLIDAYS])
+    single = F.array(
+        *[F.struct(F.lit(y).alias("y"), F.lit(m).alias("month"), F.lit(d).alias("day"), F.lit(n).alias("name")) for y, m, d, n in SINGLE_YEAR_HOLIDAYS]
+    )
+    f = years.select("year", F.explode(fixed).alias("h")).select(
+        F.make_date("year", "h.month", "h.day").alias("date"), F.col("h.name").alias("name")
     )
-    e = years.crossJoin(F.broadcast(easter)).select(
-        F.date_add(easter_sunday(F.col("year")), F.col("offset")).alias("date"), "name"
+    e = years.select("year", F.explode(easter).alias("h")).select(
+        F.date_add(easter_sunday(F.col("year")), F.col("h.offset")).alias("date"), F.col("h.name").alias("name")
+    )
+    s = (
+        years.select("year", F.explode(single).alias("h"))
+        .filter(F.col("h.y") == F.col("year"))
+        .select(F.make_date("year", "h.month", "h.day").alias("date"), F.col("h.name").alias("name"))
     )
-    s = years.join(F.broadcast(single), "year").select(F.make_date("year", "month", "day").alias("date"), "name")
     allh = f.unionByName(e).unionByName(s)
     return allh.groupBy("date").agg(F.min("name").alias("name"))
 
 
 def holiday_exceptions(spark: SparkSession, holidays: DataFrame) -> DataFrame:
-    actions = spark.createDataFrame(HOLIDAY_ACTIONS, "day_class string, service_id string, exception_type int")
+    """Exception rows of the default services on weekday and Saturday holidays."""
+    actions = F.array(
+        *[F.struct(F.lit(c).alias("day_class"), F.lit(sid).alias("service_id"), F.lit(t).alias("exception_type")) for c, sid, t in HOLIDAY_ACTIONS]
+    )
     wd = weekday(F.col("date"))
     cls = F.when(wd <= 4, F.lit("weekday")).when(wd == 5, F.lit("saturday"))
     h = holidays.select("date", cls.alias("day_class")).filter(F.col("day_class").isNotNull())
-    return h.join(F.broadcast(actions), "day_class").select("service_id", "date", "exception_type")
+    rows = h.select("date", "day_class", F.explode(actions).alias("a")).filter(F.col("a.day_class") == F.col("day_class"))
+    return rows.select(F.col("a.service_id").alias("service_id"), "date", F.col("a.exception_type").cast("int").alias("exception_type"))
 
 
 def mask_exceptions(days: DataFrame, calendar: DataFrame) -> DataFrame:
