@@ -22,8 +22,23 @@ from railyard.sources import line_files as L
 from railyard.sources.tables import load_export
 
 
-def conversion(spark: SparkSession, root: str, as_of: dt.date = DEFAULT_AS_OF, since: dt.date = DEFAULT_SINCE) -> Conversion:
-    return Conversion(load_export(spark, root), as_of=as_of, since=since)
+def conversion(
+    spark: SparkSession,
+    root: str,
+    as_of: dt.date = DEFAULT_AS_OF,
+    since: dt.date = DEFAULT_SINCE,
+    reuse: bool = False,
+) -> Conversion:
+    """The conversion of one export folder.
+
+    ``reuse`` checkpoints the per-trip table once; jobs whose plan reads it
+    more than once pass it.
+    """
+    return Conversion(load_export(spark, root), as_of=as_of, since=since, reuse=reuse)
+
+
+def shared(spark: SparkSession, root: str) -> Conversion:
+    return conversion(spark, root, reuse=True)
 
 
 def _shared(spark: SparkSession, name: str) -> str:
@@ -193,32 +208,32 @@ def transfer_arrivals(spark, root):
 
 
 def transfer_connections(spark, root):
-    return conversion(spark, root).transfer_connections
+    return shared(spark, root).transfer_connections
 
 
 def build_transfers(spark, root):
-    return conversion(spark, root).transfers
+    return shared(spark, root).transfers
 
 
 def assign_blocks(spark, root):
-    return conversion(spark, root).blocks
+    return shared(spark, root).blocks
 
 
 def block_sizes(spark, root):
-    return conversion(spark, root).block_sizes()
+    return shared(spark, root).block_sizes()
 
 
 def transfer_rule_coverage(spark, root):
-    return conversion(spark, root).transfer_rule_coverage()
+    return shared(spark, root).transfer_rule_coverage()
 
 
 # ------------------------------------------------------------------- shapes
 def shape_assignment(spark, root):
-    return conversion(spark, root).shape_assignment
+    return shared(spark, root).shape_assignment
 
 
 def shape_requests(spark, root):
-    return conversion(spark, root).shape_requests()
+    return shared(spark, root).shape_requests()
 
 
 def shape_points(spark, root):
@@ -230,7 +245,7 @@ def shape_headsigns(spark, root):
 
 
 def apply_shapes(spark, root):
-    return conversion(spark, root).apply_shapes()
+    return shared(spark, root).apply_shapes()
 
 
 # ---------------------------------------------------------------- analytics
@@ -243,7 +258,7 @@ def daily_trips_per_route(spark, root):
 
 
 def route_summary(spark, root):
-    return conversion(spark, root).route_summary()
+    return shared(spark, root).route_summary()
 
 
 def departures_per_stop_hour(spark, root):
@@ -269,18 +284,18 @@ def approx_headway_quantiles(spark, root):
 # ------------------------------------------------------------- whole feed
 def convert_feed(spark, root):
     """Whole conversion; returns the row count of every pruned feed table."""
-    return conversion(spark, root).feed_summary()
+    return shared(spark, root).feed_summary()
 
 
 def export_feed(spark, root, path: str | None = None):
     """Write the seven CSV tables and report rows written per table."""
     target = path or _shared(spark, "feed_export")
-    return conversion(spark, root).export_feed(target)
+    return shared(spark, root).export_feed(target)
 
 
 def feed_integrity_report(spark, root):
-    return conversion(spark, root).feed_integrity_report()
+    return shared(spark, root).feed_integrity_report()
 
 
 def feed_rejects(spark, root):
-    return conversion(spark, root).feed_rejects()
+    return shared(spark, root).feed_rejects()

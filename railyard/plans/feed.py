@@ -23,6 +23,7 @@ from railyard.plans import timetable as T
 from railyard.plans import transfers as TR
 from railyard.sources import export_files as X
 from railyard.sources import line_files as L
+from railyard.session import checkpoint_dir
 from railyard.sources.tables import ExportTables
 
 DEFAULT_AS_OF = dt.date(2026, 6, 1)
@@ -30,12 +31,34 @@ DEFAULT_SINCE = dt.date(2012, 1, 1)
 
 
 class Conversion:
-    """All jobs of one export, sharing intermediate results."""
-
-    def __init__(self, tables: ExportTables, as_of: dt.date = DEFAULT_AS_OF, since: dt.date = DEFAULT_SINCE):
+    """All jobs of one export, sharing intermediate results.
+
+    With ``reuse=True`` the per-trip table (one row per winning trip with its
+    stop list, timing pattern and computed calls) is checkpointed once to the
+    session's shared checkpoint folder.  Jobs that read it several times
+    (the whole feed, transfers, shapes, integrity checks) then scan a compact
+    columnar copy instead of decoding the line files again for every
+    consumer, and the checkpoint cuts the lineage, so a lost executor costs a
+    re-read rather than a re-run of the decoding.
+    """
+
+    def __init__(
+        self,
+        tables: ExportTables,
+        as_of: dt.date = DEFAULT_AS_OF,
+        since: dt.date = DEFAULT_SINCE,
+        reuse: bool = False,
+    ):
         self.tables = tables
         self.as_of = as_of
         self.since = since
+        self.reuse = reuse
+
+    def _shared(self, df: DataFrame) -> DataFrame:
+        if not self.reuse:
+            return df
+        checkpoint_dir(self.spark)
+        return df.checkpoint(eager=True)
 
     @property
     def spark(self):
@@ -60,7 +83,7 @@ class Conversion:
     # ------------------------------------------------------------- timetable
     @cached_property
     def trip_table(self) -> DataFrame:
-        return T.with_calls(T.trip_table(self.catalog_lines))
+        return self._shared(T.with_calls(T.trip_table(self.catalog_lines)))
 
     @cached_property
     def trips(self) -> DataFrame:
