@@ -81,9 +81,13 @@ class Conversion:
         return L.catalog_lines(self.tables, self.catalog)
 
     # ------------------------------------------------------------- timetable
+    @cached_property
+    def header_lines(self) -> DataFrame:
+        return L.header_lines(self.catalog_lines)
+
     @cached_property
     def trip_table(self) -> DataFrame:
-        return self._shared(T.with_calls(T.trip_table(self.catalog_lines)))
+        return self._shared(T.with_calls(T.trip_table(self.catalog_lines, self.header_lines)))
 
     @cached_property
     def trips(self) -> DataFrame:
@@ -110,7 +114,7 @@ class Conversion:
 
     @cached_property
     def route_descriptions(self) -> DataFrame:
-        return L.route_descriptions(self.catalog_lines)
+        return L.route_descriptions(self.header_lines)
 
     @cached_property
     def resolved_routes(self) -> DataFrame:
@@ -127,7 +131,7 @@ class Conversion:
 
     def timetable_rejects(self) -> DataFrame:
         lines = self.catalog_lines
-        fw = L.fw_records(lines).filter(~F.col("valid")).select(
+        fw = L.fw_records(self.header_lines).filter(~F.col("valid")).select(
             "file", "line_no", F.lit("fw_count").alias("reason")
         )
         unparsed = L.unparsed_records(lines)

@@ -104,16 +104,20 @@ def _stop_rule_sets(rules: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def trip_table(cat_lines: DataFrame) -> DataFrame:
+def trip_table(cat_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One row per winning trip with everything needed for its stop times.
 
+    ``headers`` may hold only the header records (FW, ST, FT, EE) of the same
+    files; trip records are always taken from ``cat_lines``.
+
     Columns: trip_id, file, line_no, line_key, route_id, direction, day_type,
     trip_key, restriction, service_id, pattern_id, start_min, vehicle_type,
     train, trip_headsign, version_line, valid, stations, stops, ft_line,
     deltas, stop_rules.
     """
+    headers = cat_lines if headers is None else headers
     trips = winning_trips(cat_lines)
-    versions = stop_list_versions(cat_lines)
+    versions = stop_list_versions(headers)
     trips = asof_join(
         trips,
         versions.select("file", "mark_line", "valid", "stations", "stops"),
@@ -122,10 +126,10 @@ def trip_table(cat_lines: DataFrame) -> DataFrame:
         "mark_line",
         how="left",
     ).withColumnRenamed("mark_line", "version_line")
-    ft = ft_records(cat_lines).select("file", "pattern_id", F.col("line_no").alias("ft_line"), "deltas")
+    ft = ft_records(headers).select("file", "pattern_id", F.col("line_no").alias("ft_line"), "deltas")
     trips = asof_join(trips, ft, ["file", "pattern_id"], "line_no", "ft_line", how="left")
 
-    rules = headsign_rules(cat_lines)
+    rules = headsign_rules(headers)
     all_rules = rules.filter("all_trips")
     one_rules = rules.filter(~F.col("all_trips"))
     gkeys = ["file", "direction", "day_type"]

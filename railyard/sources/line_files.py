@@ -120,6 +120,22 @@ def catalog_lines(tables: ExportTables, catalog: DataFrame) -> DataFrame:
     return tables.line_file_lines.join(keys, "file", "inner")
 
 
+# Record kinds that describe a file's state (stop lists, platforms, timing
+# patterns, headsign rules, route descriptions), as opposed to trip records.
+HEADER_KINDS = ("FW", "ST", "FT", "EE", "BU")
+
+
+def header_lines(cat_lines: DataFrame) -> DataFrame:
+    """Header records of the catalog's files, hash-partitioned by ``file``.
+
+    Header records are few next to trip records.  Every decoder of a header
+    kind starts from this one DataFrame, so Spark computes the scan, the
+    catalog join and the shuffle once and reuses the exchange for all of
+    them; the per-file interval windows then need no further shuffle.
+    """
+    return cat_lines.filter(F.substring("text", 1, 2).isin(*HEADER_KINDS)).repartition("file")
+
+
 def record_kind(text: Column) -> Column:
     prefix = F.substring(text, 1, 2)
     return F.when(prefix.isin(*RECORD_KINDS), prefix).otherwise(F.lit("other"))
