@@ -73,6 +73,27 @@ def from_frames(
     )
 
 
+# Default mapping of planning vehicle types to GTFS route types: AST, bus,
+# Fahrradbus and SAM are buses (3), bahn is rail (2), strab is tram (0).
+DEFAULT_ROUTE_TYPES = [("AST", 3), ("bus", 3), ("bahn", 2), ("Fahrradbus", 3), ("SAM", 3), ("strab", 0)]
+
+
+def read_route_types(spark: SparkSession, path: str | None = None) -> DataFrame:
+    """The vehicle-type lookup as (source_type, route_type).
+
+    ``path`` names a ';'-separated text file with a header line (planning
+    type; GTFS route type), which users extend with their own types; without
+    a path the default mapping is returned.
+    """
+    if path is None:
+        return spark.createDataFrame(DEFAULT_ROUTE_TYPES, "source_type string, route_type int")
+    raw = spark.read.option("sep", ";").option("header", "true").csv(path)
+    first, second = raw.columns[:2]
+    return raw.select(
+        F.col(first).alias("source_type"), F.col(second).try_cast("int").alias("route_type")
+    ).filter(F.col("source_type").isNotNull() & F.col("route_type").isNotNull())
+
+
 def load_export(spark: SparkSession, root: str) -> ExportTables:
     """Load the four raw tables of the export folder ``root``."""
     configure_session(spark)
