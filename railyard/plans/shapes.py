@@ -67,6 +67,47 @@ def shape_requests(
     )
 
 
+# Fixed query parameters of a planner request, in the order they are sent:
+# departure at the given time, stop names as locations, WGS84 decimal degrees
+# as one coordinate string, and direct trips only.
+REQUEST_FIXED_PARAMS = (
+    "itdTripDateTimeDepArr=dep",
+    "locationServerActive=1",
+    "coordOutputFormat=WGS84[DD.dddddd]",
+    "coordListOutputFormat=STRING",
+    "ptOptionsActive=1",
+    "maxChanges=0",
+)
+
+
+def request_urls(requests: DataFrame, endpoint: str, stop_prefix: str = "", stop_pattern: str = "^([0-9]*)") -> DataFrame:
+    """Add ``url``: the planner request of every shape request.
+
+    Origin, via and destination are rewritten to group 1 of ``stop_pattern``
+    and prefixed with ``stop_prefix`` (planners often need a region prefix).
+    """
+
+    def stop(col: str):
+        return F.concat(F.lit(stop_prefix), F.regexp_extract(F.col(col), stop_pattern, 1))
+
+    url = F.concat(
+        F.lit(endpoint),
+        F.lit("?itdDate="),
+        F.date_format("date", "yyyyMMdd"),
+        F.lit("&itdTime="),
+        F.col("time"),
+        F.lit("&" + REQUEST_FIXED_PARAMS[0] + "&" + REQUEST_FIXED_PARAMS[1]),
+        F.lit("&type_origin=stop&name_origin="),
+        stop("origin"),
+        F.lit("&type_destination=stop&name_destination="),
+        stop("destination"),
+        F.lit("&type_via=stop&name_via="),
+        stop("via"),
+        F.lit("&" + "&".join(REQUEST_FIXED_PARAMS[2:])),
+    )
+    return requests.withColumn("url", url)
+
+
 def checked_responses(responses: DataFrame) -> DataFrame:
     """Responses with ``well_formed`` and, for those, changes of the first route."""
     parsed = responses.withColumn("__p", F.from_xml("xml", _XML_CHECK_SCHEMA, _XML_CHECK_OPTIONS))
