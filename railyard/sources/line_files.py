@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railyard.functions.text import empty_to_null
+from railyard.functions.text import empty_to_null, extract_groups
 from railyard.operators.keep_last import keep_last
 from railyard.sources.export_files import Staging
 from railyard.sources.tables import ExportTables
@@ -49,6 +49,7 @@ FA_PATTERN = (
     r"([A-Za-z][A-Za-z0-9]{1,2})?\s+(([A-Z]?[1-9][0-9]{0,5})\s*[A-Z]?\s*([A-Z]+))?"
     r".*[0-9]{3}(\".*\")*"
 )
+FA_GROUPS = 12
 # Headsign rule (after 'EE'): direction, blank, quoted text, blanks, day type,
 # trip key, anything, the 3-digit 1-based starting stop before '_'.
 EE_PATTERN = r"([HR])\s\"(.*)\"\s+(.)([0-9]{4}).*([0-9]{3})_"
@@ -249,11 +250,12 @@ def timing_patterns(lines: DataFrame) -> DataFrame:
 
 def trip_records(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Decoded FA records (only those matching the layout)."""
-    fa = lines.filter(F.col("text").startswith("FA")).withColumn("body", F.substring("text", 3, 1 << 30))
-    fa = fa.filter(F.col("body").rlike(FA_PATTERN))
+    body = F.substring("text", 3, 1 << 30)
+    fa = lines.filter(F.col("text").startswith("FA") & body.rlike(FA_PATTERN))
+    fa = fa.withColumn("__g", extract_groups(body, FA_PATTERN, FA_GROUPS))
 
     def g(i):
-        return F.regexp_extract("body", FA_PATTERN, i)
+        return F.get(F.col("__g"), i - 1)
 
     start = g(5)
     train_no = empty_to_null(g(10))

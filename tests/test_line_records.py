@@ -87,3 +87,11 @@ def test_later_trip_record_wins(spark):
     conv = Conversion(tiny_export(spark, rows))
     st = conv.stop_times.filter(F.col("stop_sequence") == 0).collect()
     assert [(r.trip_id, r.arrival_time) for r in st] == [("10000_H00001", "09:00:00")]
+
+
+def test_extract_groups_single_pass(spark):
+    from railyard.functions.text import extract_groups
+
+    df = spark.createDataFrame([("xxAB12yy",), ("AB1",), ("zz",)], "t string")
+    got = [r.g for r in df.select(extract_groups(F.col("t"), "([A-Z]{2})([0-9])([0-9])?", 3).alias("g")).collect()]
+    assert got == [["AB", "1", "2"], ["AB", "1", ""], None]
