@@ -10,6 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,6 +54,7 @@ class Conversion:
         self.as_of = as_of
         self.since = since
         self.reuse = reuse
+        self._persisted: list[DataFrame] = []
 
     def _shared(self, df: DataFrame) -> DataFrame:
         if not self.reuse:
@@ -72,18 +74,35 @@ class Conversion:
     def staging_table(self, name: str) -> DataFrame:
         return self.staging.table(name)
 
+    @cached_property
+    def active_lines(self) -> DataFrame:
+        return L.active_lines(self.staging)
+
     @cached_property
     def catalog(self) -> DataFrame:
-        return L.line_catalog(self.tables, self.staging)
+        return L.line_catalog(self.tables, self.active_lines)
 
     @cached_property
     def catalog_lines(self) -> DataFrame:
-        return L.catalog_lines(self.tables, self.catalog)
+        return L.catalog_lines(self.tables, self.active_lines)
 
     # ------------------------------------------------------------- timetable
     @cached_property
     def header_lines(self) -> DataFrame:
-        return L.header_lines(self.catalog_lines)
+        """Header records of the active line files, persisted.
+
+        Five decoders read them; without the persisted copy each decoder's
+        filter would be pushed into its own scan of the line table.
+        """
+        df = L.header_lines(self.catalog_lines).persist(StorageLevel.MEMORY_AND_DISK)
+        self._persisted.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop the persisted intermediate tables of this conversion."""
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     @cached_property
     def trip_table(self) -> DataFrame:

@@ -69,12 +69,12 @@ def line_key_of(lierg: Column) -> Column:
     return F.regexp_replace(lierg, r"^(\S*)\s", "$1_")
 
 
-def line_catalog(tables: ExportTables, stg: Staging) -> DataFrame:
+def active_lines(stg: Staging) -> DataFrame:
     """Active line variants, one row per ``lierg``.
 
     The catalog row last in load order wins; the line is kept if that row is
     active.  Columns: lierg, line_key, agency_id, route_id, short_name,
-    long_name, file, has_file, catalog_line (load-order position).
+    long_name, file, catalog_file, catalog_line, catalog_pos.
     """
     rows = stg.table("TabelleLnrlit").filter(F.col("lierg").isNotNull())
     latest = keep_last(rows, ["lierg"], ["file", "line_no"]).filter(F.col("aktiv") == "Y")
@@ -95,8 +95,6 @@ def line_catalog(tables: ExportTables, stg: Staging) -> DataFrame:
     cat = cat.withColumn("route_id", F.concat(F.col("agency_id"), F.lit("-"), F.col("short_name"))).withColumn(
         "file", F.concat(F.col("uvz"), F.lit("/"), F.col("line_key"), F.lit("."), F.col("kbez"))
     )
-    present = tables.line_file_lines.select("file").distinct().withColumn("has_file", F.lit(True))
-    cat = cat.join(present, "file", "left").withColumn("has_file", F.coalesce(F.col("has_file"), F.lit(False)))
     return cat.select(
         "lierg",
         "line_key",
@@ -105,19 +103,29 @@ def line_catalog(tables: ExportTables, stg: Staging) -> DataFrame:
         "short_name",
         "long_name",
         "file",
-        "has_file",
         "catalog_file",
         "catalog_line",
         "catalog_pos",
     )
 
 
+def line_catalog(tables: ExportTables, active: DataFrame) -> DataFrame:
+    """Active line variants with ``has_file``: whether their line file exists."""
+    present = tables.line_file_lines.select("file").distinct().withColumn("has_file", F.lit(True))
+    cat = active.join(present, "file", "left").withColumn("has_file", F.coalesce(F.col("has_file"), F.lit(False)))
+    return cat.select(*active.columns[:7], "has_file", *active.columns[7:])
+
+
 LINE_CATALOG_COLUMNS = ["lierg", "line_key", "agency_id", "route_id", "short_name", "long_name", "file", "has_file"]
 
 
-def catalog_lines(tables: ExportTables, catalog: DataFrame) -> DataFrame:
-    """Lines of the files the catalog names, with line_key and route_id."""
-    keys = catalog.filter("has_file").select("file", "line_key", "route_id", "catalog_pos")
+def catalog_lines(tables: ExportTables, active: DataFrame) -> DataFrame:
+    """Lines of the files the catalog names, with line_key and route_id.
+
+    The inner join itself drops catalog lines whose file is absent, so the
+    line table is scanned once here and not again for an existence check.
+    """
+    keys = active.select("file", "line_key", "route_id", "catalog_pos")
     return tables.line_file_lines.join(keys, "file", "inner")
 
 
@@ -129,10 +137,11 @@ HEADER_KINDS = ("FW", "ST", "FT", "EE", "BU")
 def header_lines(cat_lines: DataFrame) -> DataFrame:
     """Header records of the catalog's files, hash-partitioned by ``file``.
 
-    Header records are few next to trip records.  Every decoder of a header
-    kind starts from this one DataFrame, so Spark computes the scan, the
-    catalog join and the shuffle once and reuses the exchange for all of
-    them; the per-file interval windows then need no further shuffle.
+    Header records are few next to trip records.  The FW, ST, FT, EE and BU
+    decoders all start from this table; persisted once (see
+    ``Conversion.header_lines``) it is scanned from the line table once
+    instead of once per decoder, and its partitioning by file serves the
+    per-file interval windows without another shuffle.
     """
     return cat_lines.filter(F.substring("text", 1, 2).isin(*HEADER_KINDS)).repartition("file")
 
