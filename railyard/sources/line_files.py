@@ -137,13 +137,19 @@ HEADER_KINDS = ("FW", "ST", "FT", "EE", "BU")
 def header_lines(cat_lines: DataFrame) -> DataFrame:
     """Header records of the catalog's files, hash-partitioned by ``file``.
 
-    Header records are few next to trip records.  The FW, ST, FT, EE and BU
-    decoders all start from this table; persisted once (see
-    ``Conversion.header_lines``) it is scanned from the line table once
-    instead of once per decoder, and its partitioning by file serves the
-    per-file interval windows without another shuffle.
+    Header records are few next to trip records, and the FW, ST, FT, EE and
+    BU decoders all start from this table.  The records are shuffled by file
+    once and then grouped by every column but ``text``: a decoder's filter
+    on ``text`` cannot be pushed below that aggregate, and grouping columns
+    are never pruned, so every decoder reads the same exchange and Spark
+    reuses it instead of scanning the line table once per decoder.  The
+    grouping needs no second shuffle (the data is already partitioned by
+    file), keeps the partitioning for the per-file interval windows, and
+    collapses repeated copies of a line.
     """
-    return cat_lines.filter(F.substring("text", 1, 2).isin(*HEADER_KINDS)).repartition("file")
+    heads = cat_lines.filter(F.substring("text", 1, 2).isin(*HEADER_KINDS)).repartition("file")
+    keys = [c for c in cat_lines.columns if c != "text"]
+    return heads.groupBy(*keys).agg(F.max("text").alias("text")).select(*cat_lines.columns)
 
 
 def record_kind(text: Column) -> Column:
