@@ -26,6 +26,7 @@ def spark():
     session = (
         SparkSession.builder.master("local[4]")
         .appName("railyard-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
