@@ -346,13 +346,19 @@ class Conversion:
         return T.stop_time_order_check(self.trip_table)
 
     # ---------------------------------------------------------------- export
-    def feed(self) -> dict[str, DataFrame]:
-        """The seven exported tables, pruned."""
+    def feed(self, with_blocks: bool = True) -> dict[str, DataFrame]:
+        """The seven exported tables, pruned.
+
+        ``with_blocks=False`` leaves ``block_id`` as built from the trip
+        records, skipping the iterative block assignment; the rows of every
+        table are the same either way.
+        """
+        trips = self.trips_with_blocks if with_blocks else self.trips
         return {
             "agency": self.agency,
             "stops": self.used_stops,
             "routes": self.routes.filter(F.col("route_type").isNotNull()),
-            "trips": self.trips_with_blocks.select(*E.TRIP_EXPORT_COLUMNS),
+            "trips": trips.select(*E.TRIP_EXPORT_COLUMNS),
             "stop_times": self.stop_times,
             "calendar": self.used_services,
             "calendar_dates": self.used_service_dates,
@@ -362,7 +368,8 @@ class Conversion:
         return E.write_feed(self.spark, self.feed(), path, single_file)
 
     def feed_integrity_report(self) -> DataFrame:
-        return E.integrity_report(self.feed())
+        # No check reads block_id, so the block assignment is not needed.
+        return E.integrity_report(self.feed(with_blocks=False))
 
     def feed_summary(self) -> DataFrame:
         """Row count per table of the pruned feed (lazy; one aggregate each)."""
