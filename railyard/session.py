@@ -8,10 +8,15 @@ from pyspark.sql import SparkSession
 # Adaptive execution re-plans joins from measured shuffle sizes: a side that
 # turns out small is broadcast, skewed partitions are split.  This is how the
 # jobs broadcast tables whose size grows with the input (stop lists, timing
-# patterns, catalog rows) only after their real size has been measured.
+# patterns, catalog rows) only after their real size has been measured, and
+# how the trip records of a very large line file are spread over several
+# tasks in the interval joins by file.  Skewed partitions are split even
+# where that costs an extra shuffle, since one line file may hold a large
+# share of all trips.
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
 }
