@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 FEED_TABLES = ("agency", "stops", "routes", "trips", "stop_times", "calendar", "calendar_dates")
+# Tables the conversion builds but leaves out of the default export.
+EXTRA_TABLES = ("transfers", "shapes")
 TRIP_EXPORT_COLUMNS = ["route_id", "service_id", "trip_id", "trip_headsign", "direction_id", "block_id"]
 
 # CSV dialect of the feed: header line, '"' quotes and escapes, NULL written
@@ -39,21 +41,22 @@ def for_csv(df: DataFrame) -> DataFrame:
 
 def write_feed(spark: SparkSession, feed: dict[str, DataFrame], path: str, single_file: bool = False) -> DataFrame:
     """Write the feed tables under ``path``; return (table_name, rows_written)."""
+    names = [n for n in (*FEED_TABLES, *EXTRA_TABLES) if n in feed]
     staged = {}
     counts = {}
     try:
-        for name in FEED_TABLES:
+        for name in names:
             df = for_csv(feed[name]).persist(StorageLevel.MEMORY_AND_DISK)
             staged[name] = df
             counts[name] = df.count()
-        for name in FEED_TABLES:
+        for name in names:
             out = staged[name].coalesce(1) if single_file else staged[name]
             out.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path.rstrip('/')}/{name}")
     finally:
         for df in staged.values():
             df.unpersist()
     return spark.createDataFrame(
-        [(n, int(counts[n])) for n in FEED_TABLES], "table_name string, rows_written bigint"
+        [(n, int(counts[n])) for n in names], "table_name string, rows_written bigint"
     )
 
 

@@ -364,8 +364,12 @@ class Conversion:
             "calendar_dates": self.used_service_dates,
         }
 
-    def export_feed(self, path: str, single_file: bool = False) -> DataFrame:
-        return E.write_feed(self.spark, self.feed(), path, single_file)
+    def export_feed(self, path: str, single_file: bool = False, extras: bool = False) -> DataFrame:
+        """Write the feed as CSV; ``extras`` adds the transfers and shapes tables."""
+        feed = self.feed()
+        if extras:
+            feed.update({"transfers": self.transfers, "shapes": self.shapes})
+        return E.write_feed(self.spark, feed, path, single_file)
 
     def feed_integrity_report(self) -> DataFrame:
         # No check reads block_id, so the block assignment is not needed.
