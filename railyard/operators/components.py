@@ -1,12 +1,15 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Labels start as the node ids and are lowered in rounds: each node takes the
-smallest label among itself and its neighbours, then jumps to the label of
-its label (pointer jumping), which shortens long chains geometrically.  The
-loop stops when no label changes; it fails rather than return partial
-components if ``max_rounds`` is reached.  Every round is checkpointed to the
-session's shared checkpoint folder so the lineage stays short and a lost
-executor costs one round, not the whole loop.
+The edges are rewritten in rounds until every component is a star around its
+smallest id.  A round has two steps.  The first hangs each node's larger
+neighbours on the smallest id the node can see; the second hangs a node and
+its smaller neighbours on the smallest of them.  Both steps keep components
+together, and since roots are joined as well as leaves, the number of rounds
+grows with the logarithm of the longest path, not with its length.  The loop
+ends when nothing is left to rewrite; there is no limit on rounds.
+
+Every round is a written table in the session's shared folder, and the table
+of the round before is deleted.
 """
 
 from __future__ import annotations
@@ -14,50 +17,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railyard.session import checkpoint_dir
+from railyard.session import Scratch
 
 
-class ComponentsDidNotConverge(RuntimeError):
-    pass
+def _all_stars(edges: DataFrame) -> bool:
+    """Whether each ``hi`` hangs on one ``lo`` and no ``lo`` hangs on another node."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("hi").alias("id"), F.lit(1).alias("leaf")), F.struct(F.col("lo"), F.lit(0)))).alias("end"))
+    roles = ends.groupBy("end.id").agg(F.sum("end.leaf").alias("leaf"), F.count(F.lit(1)).alias("ends"))
+    return roles.filter((F.col("leaf") > 1) | ((F.col("leaf") == 1) & (F.col("ends") > 1))).isEmpty()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 60) -> DataFrame:
+def _hang_larger_neighbours(edges: DataFrame) -> DataFrame:
+    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v"))
+    )
+    smallest = both.groupBy("u").agg(F.min("v").alias("root")).select("u", F.least("u", "root").alias("root"))
+    return both.join(smallest, "u").filter("v > u").select(F.col("v").alias("hi"), F.col("root").alias("lo")).distinct()
+
+
+def _hang_smaller_neighbours(edges: DataFrame) -> DataFrame:
+    smallest = edges.groupBy("hi").agg(F.min("lo").alias("root"))
+    moved = edges.join(smallest, "hi").filter("lo <> root").select(F.col("lo").alias("hi"), F.col("root").alias("lo"))
+    return smallest.select("hi", F.col("root").alias("lo")).unionByName(moved).distinct()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``nodes(id)``, ``edges(src, dst)`` -> ``(id, component)``.
 
-    ``component`` is the smallest id in the node's component.  Edge
-    endpoints missing from ``nodes`` are added.
+    ``component`` is the smallest id in the node's component.  Edge endpoints
+    missing from ``nodes`` are added; edges with a null end are ignored.
     """
-    spark = nodes.sparkSession
-    checkpoint_dir(spark)
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    ids = (
-        nodes.select("id")
-        .unionByName(und.select(F.col("src").alias("id")))
-        .distinct()
-    )
-    labels = ids.select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_edges = und.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), "label"
-        )
-        lowered = labels.unionByName(via_edges).groupBy("id").agg(F.min("label").alias("label"))
-        jumped = (
-            lowered.alias("a")
-            .join(lowered.alias("b"), F.col("a.label") == F.col("b.id"), "left")
-            .select(
-                F.col("a.id").alias("id"),
-                F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"),
-            )
-        ).checkpoint(eager=True)
-        changed = (
-            jumped.alias("n")
-            .join(labels.alias("o"), "id")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.select("id", F.col("label").alias("component"))
-    raise ComponentsDidNotConverge(f"labels still changing after {max_rounds} rounds")
+    scratch = Scratch(nodes.sparkSession, "components")
+    start = edges.filter("src <> dst").select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+    done = 0
+    current = scratch.write(start.distinct(), "round-0")
+    while not _all_stars(current):
+        following = _hang_smaller_neighbours(_hang_larger_neighbours(current))
+        current = scratch.write(following, f"round-{done + 1}")
+        scratch.drop(f"round-{done}")
+        done += 1
+    labels = current.unionByName(current.select(F.col("lo").alias("hi"), "lo").distinct())
+    known = labels.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+    alone = nodes.select("id").distinct().select("id", F.col("id").alias("component"))
+    return known.unionByName(alone).groupBy("id").agg(F.min("component").alias("component"))

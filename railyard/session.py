@@ -1,8 +1,10 @@
-"""Session settings the jobs rely on, and the shared checkpoint folder."""
+"""Session settings the jobs rely on, and shared folders for intermediate tables."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Runtime SQL settings applied when the caller has not chosen a value.
 # Adaptive execution re-plans joins from measured shuffle sizes: a side that
@@ -37,21 +39,44 @@ def configure_session(spark: SparkSession) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Taken from ``spark.checkpoint.dir`` (or a directory already set on the
-    context).  The folder must be on storage every executor can reach; the
-    library never invents one.
+    Taken from the context or from ``spark.checkpoint.dir``; a session with
+    neither uses a folder below its SQL warehouse, which every executor can
+    reach as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = sc.getConf().get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; iterative and incremental jobs "
-            "need a shared folder for checkpoints"
-        )
+        configured = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
-    return configured
+    return sc.getCheckpointDir() or configured
+
+
+class Scratch:
+    """Intermediate tables of one job, as Parquet in the shared folder.
+
+    A written table cuts the lineage: a lost executor costs the tasks it was
+    running, not the steps before the table.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = f"{checkpoint_dir(spark).rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+    def path(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def write(self, df: DataFrame, name: str, **options: str) -> DataFrame:
+        """Write ``df`` and return it as read from the written files."""
+        df.write.options(**options).parquet(self.path(name))
+        return self.read(name, df)
+
+    def read(self, name: str, like: DataFrame) -> DataFrame:
+        return self.spark.read.schema(like.schema).parquet(self.path(name))
+
+    def drop(self, name: str) -> None:
+        """Delete a table that this object has written."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
