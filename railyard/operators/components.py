@@ -22,8 +22,9 @@ from railyard.session import Scratch
 
 def _all_stars(edges: DataFrame) -> bool:
     """Whether each ``hi`` hangs on one ``lo`` and no ``lo`` hangs on another node."""
-    ends = edges.select(F.explode(F.array(F.struct(F.col("hi").alias("id"), F.lit(1).alias("leaf")), F.struct(F.col("lo"), F.lit(0)))).alias("end"))
-    roles = ends.groupBy("end.id").agg(F.sum("end.leaf").alias("leaf"), F.count(F.lit(1)).alias("ends"))
+    end = lambda column, leaf: F.struct(F.col(column).alias("id"), F.lit(leaf).alias("leaf"))
+    ends = edges.select(F.explode(F.array(end("hi", 1), end("lo", 0))).alias("end")).select("end.*")
+    roles = ends.groupBy("id").agg(F.sum("leaf").alias("leaf"), F.count(F.lit(1)).alias("ends"))
     return roles.filter((F.col("leaf") > 1) | ((F.col("leaf") == 1) & (F.col("ends") > 1))).isEmpty()
 
 
@@ -41,13 +42,14 @@ def _hang_smaller_neighbours(edges: DataFrame) -> DataFrame:
     return smallest.select("hi", F.col("root").alias("lo")).unionByName(moved).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame | None, edges: DataFrame) -> DataFrame:
     """``nodes(id)``, ``edges(src, dst)`` -> ``(id, component)``.
 
     ``component`` is the smallest id in the node's component.  Edge endpoints
-    missing from ``nodes`` are added; edges with a null end are ignored.
+    missing from ``nodes`` are added, and without ``nodes`` they are all there
+    is; edges with a null end are ignored.
     """
-    scratch = Scratch(nodes.sparkSession, "components")
+    scratch = Scratch(edges.sparkSession, "components")
     start = edges.filter("src <> dst").select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
     done = 0
     current = scratch.write(start.distinct(), "round-0")
@@ -58,5 +60,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         done += 1
     labels = current.unionByName(current.select(F.col("lo").alias("hi"), "lo").distinct())
     known = labels.select(F.col("hi").alias("id"), F.col("lo").alias("component"))
+    if nodes is None:
+        return known
     alone = nodes.select("id").distinct().select("id", F.col("id").alias("component"))
     return known.unionByName(alone).groupBy("id").agg(F.min("component").alias("component"))
