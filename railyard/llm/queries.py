@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import decontamination, licenses, line_dedup, secrets, url_filter
+from railyard.llm import decontamination, licenses, line_dedup, near_documents, near_vectors, packing, secrets, tokens, toxicity, url_filter
+from railyard.session import Scratch
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +60,45 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Allow or block for every page, by url rules and else by the host's place in the link graph."""
     return url_filter.filter_urls(_table(spark, folder, "pages"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Direct links and component of every embedding; one vector of each component is kept."""
+    linked = near_vectors.near_vectors(_table(spark, folder, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
+    scratch = Scratch(spark, "packing")
+    pieces = packing.cut_documents(_table(spark, folder, "documents"), tokens.default_tokenizer("byte_bpe_50k.json"), scratch)
+    return packing.place(tokens.checksummed(pieces), pieces).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
+    )
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Position, length and checksum of each document's ids, from the written token table."""
+    path = Scratch(spark, "token-table").path("tokens")
+    tokens.write_token_table(_table(spark, folder, "documents"), path, tokens.default_tokenizer("word_bpe_49k.json"))
+    found = tokens.checksummed(tokens.read_token_table(spark, path).select("doc_id", "start", "ids"))
+    return found.select("doc_id", "start", F.col("n_ids").alias("n_tokens"), "ids_crc32")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Class and number of direct links of every document; one document of each class is kept."""
+    documents = _table(spark, folder, "documents").select("doc_id")
+    found = near_documents.near_duplicates(_table(spark, folder, "documents")).withColumnRenamed("doc_id", "found")
+    class_id = F.coalesce("class_id", "doc_id")
+    return documents.join(found, F.col("doc_id") == F.col("found"), "left").select(
+        "doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), (class_id == F.col("doc_id")).alias("kept")
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out to measure the scores."""
+    held_out = lambda doc_id: F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    scored = toxicity.toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ~held_out("doc_id"))
+    return scored.select(
+        "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "neighbours", "nearest"
+    )
