@@ -5,43 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field of a ';'-separated record: a double-quoted text (which may hold
-# ';') or a run of anything but ';'.  Each match starts at its separator, so
-# the payload is prefixed with ';' and no match is ever empty.
-FIELD_PATTERN = ';("[^"]*"|[^;]*)'
+# One field of a ';'-separated record: plain and double-quoted runs in any
+# order, where a quoted run may hold ';' and ends with the record at the
+# latest.  Each match starts at its separator, so the payload is prefixed with
+# ';' and no match is ever empty.
+FIELD_PATTERN = ';((?:[^;"]+|"[^"]*(?:"|$))*+)'
 
 
 def split_fields(payload: Column) -> Column:
     """Split a record payload on ';' outside double quotes, quotes removed.
 
-    Empty fields (also ``""``) become NULL.
+    Empty fields (also ``""``) become NULL; a doubled quote inside a quoted text
+    is removed like any other.
     """
     raw = F.regexp_extract_all(F.concat(F.lit(";"), payload), F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.nullif(F.regexp_replace(f, '(?s)^"(.*)"$', "$1"), F.lit("")))
-
-
-# Joins captured groups in :func:`extract_groups`; never part of a record.
-GROUP_SEPARATOR = "\u0001"
-
-
-def extract_groups(text: Column, pattern: str, n_groups: int) -> Column:
-    """All ``n_groups`` capture groups of the first match of ``pattern``.
-
-    Returns an array of strings ('' for a group that did not take part), or
-    NULL when ``pattern`` does not match anywhere in ``text``.  One regular
-    expression pass replaces ``n_groups`` separate ``regexp_extract`` calls:
-    the whole text is rewritten to the groups joined by a separator and
-    split.  A match at the start of the text is tried first; only texts
-    without one pay for the search with a lazy prefix, which finds the
-    leftmost match as a search would.
-    """
-    refs = GROUP_SEPARATOR + GROUP_SEPARATOR.join(f"${i}" for i in range(1, n_groups + 1))
-
-    def rewrite(prefix: str) -> Column:
-        joined = F.regexp_replace(text, F.lit(f"^{prefix}(?:{pattern}).*$"), F.lit(refs))
-        return F.when(joined.startswith(GROUP_SEPARATOR), F.split(F.substring(joined, 2, 1 << 30), GROUP_SEPARATOR, -1))
-
-    return F.coalesce(rewrite(""), rewrite(".*?"))
+    return F.transform(raw, lambda f: F.nullif(F.replace(f, F.lit('"'), F.lit("")), F.lit("")))
 
 
 def count_fields(payload: Column) -> Column:

@@ -71,7 +71,9 @@ def trip_duration_by_route(trips_with_calls: DataFrame) -> DataFrame:
     per_trip = trips_with_calls.select(
         "route_id",
         F.when(F.col("direction") == "H", 0).otherwise(1).alias("direction_id"),
-        (F.element_at(kc, -1)["time_min"] - F.get(kc, 0)["departure_min"]).alias("duration"),
+        F.when(F.size(kc) == 1, 0)
+        .when(F.size(kc) > 1, F.element_at(kc, -1)["time_min"] - F.get(kc, 0)["departure_min"])
+        .alias("duration"),
     ).filter(F.col("duration").isNotNull())
     return per_trip.groupBy("route_id", "direction_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_trips"),

@@ -193,13 +193,20 @@ def build_calendar_dates(mask_ex: DataFrame, holiday_ex: DataFrame) -> DataFrame
     return keep_last(both, ["service_id", "date"], ["prio"]).select("service_id", "date", "exception_type")
 
 
+def reversed_periods(periods: DataFrame) -> DataFrame:
+    """Services whose validity ends before it starts; they run on added dates only."""
+    return periods.filter("end_date < start_date").select("service_id")
+
+
 def service_running_dates(calendar: DataFrame, calendar_dates: DataFrame) -> DataFrame:
     """(service_id, service_date) for every date a service runs."""
     flags = F.array(*[F.col(d) for d in WEEKDAYS])
     cal = calendar.select(
         "service_id",
         flags.alias("flags"),
-        F.explode(F.sequence("start_date", "end_date", F.expr("interval 1 day"))).alias("service_date"),
+        F.explode(
+            F.when(F.col("start_date") <= F.col("end_date"), F.sequence("start_date", F.greatest("start_date", "end_date"), F.expr("interval 1 day")))
+        ).alias("service_date"),
     )
     regular = cal.filter(F.get(F.col("flags"), weekday(F.col("service_date"))) == 1).select("service_id", "service_date")
     removed = calendar_dates.filter(F.col("exception_type") == 2).select("service_id", F.col("date").alias("service_date"))

@@ -292,9 +292,7 @@ class Conversion:
         return SH.shape_assignment(self.trips, self.trip_sequences)
 
     def shape_requests(self) -> DataFrame:
-        return SH.shape_requests(
-            self.shape_assignment, self.representative_dates, self.trip_endpoints, self.trip_sequences
-        )
+        return SH.shape_requests(self.shape_assignment, self.representative_dates, T.trip_stations(self.trip_table))
 
     @cached_property
     def usable_responses(self) -> DataFrame:
@@ -411,7 +409,11 @@ class Conversion:
             F.lit("shapes").alias("stage"), F.lit("undated_trip").alias("reason"), F.lit(None).cast("string").alias("file"),
             F.lit(None).cast("bigint").alias("line_no"), F.col("trip_id").alias("detail")
         )
+        backwards = C.reversed_periods(self.service_periods).select(
+            F.lit("calendars").alias("stage"), F.lit("reversed_period").alias("reason"), F.lit(None).cast("string").alias("file"),
+            F.lit(None).cast("bigint").alias("line_no"), F.col("service_id").alias("detail")
+        )
         out = load
-        for part in (tt, flagged, orphans, unsupported, malformed, undated):
+        for part in (tt, flagged, orphans, unsupported, malformed, undated, backwards):
             out = out.unionByName(part)
         return out

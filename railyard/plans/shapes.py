@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from railyard.functions.text import clock, clock_minutes, leading_digits
+from railyard.functions.text import clock
 
 # Parse-check schema: only the corrupt-record column matters.
 _XML_CHECK_SCHEMA = "_changes string, _corrupt_record string"
@@ -45,25 +45,24 @@ def representative_dates(trips: DataFrame, service_dates: DataFrame) -> DataFram
     )
 
 
-def shape_requests(
-    assignment: DataFrame, rep_dates: DataFrame, endpoints: DataFrame, sequences: DataFrame
-) -> DataFrame:
+def shape_requests(assignment: DataFrame, rep_dates: DataFrame, stations: DataFrame) -> DataFrame:
+    """One request per shape, for its representative trip.
+
+    A departure after midnight moves to the next day, its hour without a
+    leading zero.
+    """
     reps = assignment.filter("is_representative").select("trip_id", "shape_id")
-    j = (
-        reps.join(rep_dates.select("trip_id", "date"), "trip_id")
-        .join(endpoints, "trip_id")
-        .join(sequences.select("trip_id", "stops", "n"), "trip_id")
-    )
-    minutes = clock_minutes(F.col("start"))
-    late = F.floor(minutes / 60) > 23
+    j = reps.join(rep_dates.select("trip_id", "date"), "trip_id").join(stations, "trip_id")
+    minutes = F.col("start_min")
+    late = minutes >= 24 * 60
     return j.select(
         "shape_id",
         "trip_id",
-        leading_digits(F.col("origin")).alias("origin"),
-        leading_digits(F.get(F.col("stops"), F.floor(F.col("n") / 2).cast("int"))).alias("via"),
-        leading_digits(F.col("destination")).alias("destination"),
+        "origin",
+        "via",
+        "destination",
         F.when(late, F.date_add("date", 1)).otherwise(F.col("date")).alias("date"),
-        F.when(late, clock(minutes - 24 * 60)).otherwise(F.col("start")).alias("time"),
+        F.when(late, F.regexp_replace(clock(minutes - 24 * 60), "^0", "")).otherwise(clock(minutes)).alias("time"),
     )
 
 
@@ -80,38 +79,46 @@ REQUEST_FIXED_PARAMS = (
 )
 
 
-def request_urls(requests: DataFrame, endpoint: str, stop_prefix: str = "", stop_pattern: str = "^([0-9]*)") -> DataFrame:
-    """Add ``url``: the planner request of every shape request.
+def request_table(requests: DataFrame, endpoint: str, stop_prefix: str = "") -> DataFrame:
+    """The requests with the planner's parameters and the complete URL, for a fetcher outside Spark.
 
-    Origin, via and destination are rewritten to group 1 of ``stop_pattern``
-    and prefixed with ``stop_prefix`` (planners often need a region prefix).
+    Planners often want a region's prefix before station numbers.
     """
-
-    def stop(col: str):
-        return F.concat(F.lit(stop_prefix), F.regexp_extract(F.col(col), stop_pattern, 1))
-
-    url = F.concat(
-        F.lit(endpoint),
-        F.lit("?itdDate="),
-        F.date_format("date", "yyyyMMdd"),
-        F.lit("&itdTime="),
-        F.col("time"),
-        F.lit("&" + REQUEST_FIXED_PARAMS[0] + "&" + REQUEST_FIXED_PARAMS[1]),
-        F.lit("&type_origin=stop&name_origin="),
+    named = requests.select(
+        "shape_id",
+        "trip_id",
+        *[F.concat(F.lit(stop_prefix), F.col(c)).alias(f"name_{c}") for c in ("origin", "via", "destination")],
+        F.date_format("date", "yyyyMMdd").alias("itd_date"),
+        F.col("time").alias("itd_time"),
+    )
+    stop = lambda kind: F.concat(F.lit(f"type_{kind}=stop&name_{kind}="), F.col(f"name_{kind}"))
+    url = F.concat_ws(
+        "&",
+        F.concat(F.lit(f"{endpoint}?itdDate="), F.col("itd_date")),
+        F.concat(F.lit("itdTime="), F.col("itd_time")),
+        *map(F.lit, REQUEST_FIXED_PARAMS[:2]),
         stop("origin"),
-        F.lit("&type_destination=stop&name_destination="),
         stop("destination"),
-        F.lit("&type_via=stop&name_via="),
         stop("via"),
-        F.lit("&" + "&".join(REQUEST_FIXED_PARAMS[2:])),
+        *map(F.lit, REQUEST_FIXED_PARAMS[2:]),
     )
-    return requests.withColumn("url", url)
+    return named.withColumn("url", url)
+
+
+# What may stand before the first element of a document.
+XML_PROLOG = r"^\s*(<\?xml[^>]*\?>)?\s*(<!DOCTYPE[^>]*>)?"
 
 
 def checked_responses(responses: DataFrame) -> DataFrame:
-    """Responses with ``well_formed`` and, for those, changes of the first route."""
-    parsed = responses.withColumn("__p", F.from_xml("xml", _XML_CHECK_SCHEMA, _XML_CHECK_OPTIONS))
-    ok = F.col("__p._corrupt_record").isNull()
+    """Responses with ``well_formed`` and, for those, changes of the first route.
+
+    The parser stops at the end of an element, so the document is checked
+    inside another one: nothing may follow its only element.
+    """
+    wrapped = F.concat(F.lit("<whole>"), F.regexp_replace("xml", XML_PROLOG, ""), F.lit("</whole>"))
+    parsed = responses.withColumn("__w", wrapped).withColumn("__p", F.from_xml("__w", _XML_CHECK_SCHEMA, _XML_CHECK_OPTIONS))
+    alone = "xpath_boolean(__w, 'count(/whole/*) = 1 and not(/whole/text()[normalize-space()])')"
+    ok = F.when(F.col("__w").isNotNull() & F.col("__p._corrupt_record").isNull(), F.expr(alone)).otherwise(F.lit(False))
     return parsed.select(
         "shape_id",
         "xml",

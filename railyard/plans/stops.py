@@ -67,7 +67,7 @@ def _owner_coordinates(coords: DataFrame) -> DataFrame:
 
 
 def platforms(stg: Staging, st: DataFrame) -> DataFrame:
-    """Platforms of winning stations (entrances excluded), lowest index per code."""
+    """Platforms and entrances of winning stations."""
     p = stg.table("Stop_hst_steig").select(
         F.col("fk_key").alias("auto_key"), "input", "arr_idx", F.col("auto_key").alias("platform_key"), "steig"
     )
@@ -78,7 +78,9 @@ def platforms(stg: Staging, st: DataFrame) -> DataFrame:
 def owners(stg: Staging) -> DataFrame:
     """Every station and platform that can become a stop, with its coordinate.
 
-    Columns: stop_id, hstnr, kind ('parent', 'platform', 'standalone'),
+    Entrances have a position, but never become stops.
+
+    Columns: stop_id, hstnr, kind ('parent', 'platform', 'entrance', 'standalone'),
     stop_name, zone_id, plan, x, y, has_coord, parent_station.
     """
     st = stations(stg)
@@ -86,7 +88,7 @@ def owners(stg: Staging) -> DataFrame:
     zones = stop_zones(stg, st)
     plats_all = platforms(stg, st)
     has_plat = plats_all.select("hstnr").distinct().withColumn("has_platform", F.lit(True))
-    plats = plats_all.filter(F.col("steig").isNotNull() & ~F.lower("steig").startswith("eing"))
+    plats = plats_all.filter(F.col("steig").isNotNull())
     plats = plats.groupBy("hstnr", "steig").agg(F.min_by(F.struct("platform_key", "input"), "arr_idx").alias("p")).select(
         "hstnr", "steig", F.col("p.platform_key").alias("platform_key"), F.col("p.input").alias("input")
     )
@@ -118,7 +120,7 @@ def owners(stg: Staging) -> DataFrame:
     ).select(
         F.concat(F.col("hstnr").cast("string"), F.col("steig")).alias("stop_id"),
         "hstnr",
-        F.lit("platform").alias("kind"),
+        F.when(F.lower("steig").startswith("eing"), F.lit("entrance")).otherwise(F.lit("platform")).alias("kind"),
         "stop_name",
         "zone_id",
         "plan",
@@ -146,7 +148,7 @@ def build_stops(located: DataFrame) -> DataFrame:
         .when(missing, F.concat(F.coalesce(F.col("stop_name"), F.lit("")), F.lit(FIX_MARK)))
         .otherwise(F.col("stop_name"))
     )
-    return located.select(
+    return located.filter("kind <> 'entrance'").select(
         "stop_id",
         name.alias("stop_name"),
         F.when(~missing, F.col("stop_lat")).alias("stop_lat"),
@@ -163,7 +165,7 @@ def flagged_stops(own: DataFrame) -> DataFrame:
         .when(F.col("plan").isNull(), F.lit("no_supported_system"))
         .when(F.col("x").isNull() | F.col("y").isNull(), F.lit("missing_value"))
     )
-    return own.select("stop_id", "hstnr", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return own.filter("kind <> 'entrance'").select("stop_id", "hstnr", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def used_stops(stops: DataFrame, stop_times: DataFrame) -> DataFrame:

@@ -314,6 +314,19 @@ def trip_endpoints(trips_with_calls: DataFrame) -> DataFrame:
     )
 
 
+def trip_stations(trips_with_calls: DataFrame) -> DataFrame:
+    """First, middle and last station of each trip with stop times, without platform codes, and its first departure."""
+    out = trips_with_calls.select("trip_id", kept_calls().alias("k")).filter(F.size("k") > 0)
+    station = lambda call: call["station_id"]
+    return out.select(
+        "trip_id",
+        station(F.get("k", F.lit(0))).alias("origin"),
+        station(F.get("k", F.floor(F.size("k") / 2).cast("int"))).alias("via"),
+        station(F.element_at("k", -1)).alias("destination"),
+        F.get("k", F.lit(0))["departure_min"].alias("start_min"),
+    )
+
+
 def stop_time_order_check(trips_with_calls: DataFrame) -> DataFrame:
     """Trips whose times go backwards; first offending stop_sequence."""
     kc = kept_calls()

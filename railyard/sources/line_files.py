@@ -5,16 +5,17 @@ a sequence of records whose order matters:
 
 * ``FW`` – stop pattern: count, direction, then ``count`` station numbers of
   equal width;
-* ``ST`` – platforms: direction, count, then (0-based index, 5-character
-  platform code) pairs appended to the current stop list;
-* ``FT`` – timing pattern: direction, 5-digit id, two ignored characters,
-  then run-length-coded minute deltas and skip marks;
-* ``FA`` – trip: direction, day type, trip key, start time, timing pattern,
-  optional vehicle type, restriction, train and notice;
-* ``EE`` – headsign rule;
-* ``BU`` – route description with vehicle type and long name.
-
-The decoders are regular expressions evaluated by Spark, one record per row.
+* ``ST`` – platforms: direction, 3-digit count, then pairs of a 3-digit index
+  (0-based) and a platform code of 5 characters, appended to the current stop
+  list;
+* ``FT`` – timing pattern: direction, 5-digit id, two characters without
+  meaning, then minute deltas and skip marks, repeated ones with a count;
+* ``FA`` – trip: columns of fixed width up to the timing pattern, then fields
+  between blanks: vehicle type, restriction, train number, flag and type;
+* ``EE`` – headsign rule: a quoted text, then columns of fixed width;
+* ``BU`` – route description: seven quoted fields and a closing mark.
+
+Columns of fixed width are cut by position, fields by their separator.
 """
 
 from __future__ import annotations
@@ -22,42 +23,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from railyard.functions.text import empty_to_null, extract_groups
+from railyard.functions.text import empty_to_null, leading_digits
 from railyard.operators.keep_last import keep_last
 from railyard.sources.export_files import Staging
 from railyard.sources.tables import ExportTables
 
 RECORD_KINDS = ("FW", "ST", "FT", "FA", "EE", "BU")
 
-# Stop pattern: count, direction, payload.
-FW_PATTERN = r"^FW([0-9]*)([HR])(.*)$"
-# Platform record: direction, count (3 digits), payload of (index, code) pairs.
-ST_PATTERN = r"^ST([HR])([0-9]{3})(.*)$"
-ST_PAIR_PATTERN = r"([0-9]{3})(.{5})"
-# Timing pattern: id, two ignored characters, tokens up to the last blank,
-# comma or 'N' of the line.
-FT_PATTERN = r"^FT([HR][0-9]{5}).{2}(.*)[ ,N].*$"
-# Timing tokens: a repeat '*nn' before a two-digit delta or a skip mark, a
-# two-digit delta, or one of the skip marks '-', '|', '$'.
-FT_TOKEN_PATTERN = r"(\*[0-9]{2}-|\*[0-9]{4}|\*[0-9]{2}\||\*[0-9]{2}\$|[0-9]{2}|-|\||\$)"
-# Trip record (applied after the leading 'FA'): direction, day type, trip key,
-# '00000', optional 4 characters, start HHMM, one character, pattern id,
-# optional vehicle type, optional restriction, optional train (number, flag,
-# type), then anything ending in three digits and an optional quoted notice.
-FA_PATTERN = (
-    r"([HR])(.)([0-9]{4})0{5}(.{4})?([0-9]{4}).([0-9]{5})\s?([A-Z0-9]{1,2})?\s*"
-    r"([A-Za-z][A-Za-z0-9]{1,2})?\s+(([A-Z]?[1-9][0-9]{0,5})\s*[A-Z]?\s*([A-Z]+))?"
-    r".*[0-9]{3}(\".*\")*"
-)
-FA_GROUPS = 12
-# Headsign rule (after 'EE'): direction, blank, quoted text, blanks, day type,
-# trip key, anything, the 3-digit 1-based starting stop before '_'.
-EE_PATTERN = r"([HR])\s\"(.*)\"\s+(.)([0-9]{4}).*([0-9]{3})_"
-# Route description (after 'BU'): direction and seven quoted fields, then
-# digits and N or Y.
-BU_PATTERN = (
-    r"([HR])\s\"(.*)\"\s\"(.*)\"\s(\".*\")\s\"(.*)\"\s\"(.*)\"\s(\".*\")\s(\".*\")\s[0-9]*[NY]"
-)
+REST = 1 << 30
+
+# A timing token: two digits (minutes) or a skip mark, after '*' and two digits
+# if it is repeated so often.
+TIMING_TOKEN = r"(\*[0-9]{2})?([0-9]{2}|[-|$])"
+
+
+def _digits(text: Column, count: int) -> Column:
+    return text.rlike(f"^[0-9]{{{count}}}$")
+
+
+def _is_direction(text: Column) -> Column:
+    return text.isin("H", "R")
 
 
 def _rtrim_ws(col: Column) -> Column:
@@ -174,14 +159,16 @@ def fw_records(lines: DataFrame) -> DataFrame:
     ``valid`` is false when the payload cannot be cut into ``n`` equal fields;
     records with count 0 are left out (the earlier stop list stays in force).
     """
-    fw = lines.filter(F.col("text").startswith("FW")).select(
+    cnt = leading_digits(F.substring("text", 3, REST))
+    fw = lines.filter(F.col("text").startswith("FW")).select("file", "line_no", "text", cnt.alias("cnt"))
+    after = 3 + F.length("cnt")
+    fw = fw.select(
         "file",
         "line_no",
-        F.regexp_extract("text", FW_PATTERN, 1).alias("cnt"),
-        F.regexp_extract("text", FW_PATTERN, 2).alias("direction"),
-        F.regexp_extract("text", FW_PATTERN, 3).alias("payload"),
-        F.col("text").rlike(FW_PATTERN).alias("matched"),
-    )
+        "cnt",
+        F.substring("text", after, F.lit(1)).alias("direction"),
+        F.substring("text", after + 1, F.lit(REST)).alias("payload"),
+    ).withColumn("matched", _is_direction(F.col("direction")))
     fw = fw.withColumn("n", F.expr("try_cast(nullif(cnt, '') as int)"))
     fw = fw.withColumn("len", F.length("payload"))
     valid = F.col("matched") & (F.col("n") > 0) & (F.col("len") >= F.col("n")) & (F.col("len") % F.col("n") == 0)
@@ -197,7 +184,7 @@ def fw_records(lines: DataFrame) -> DataFrame:
     return fw.select(
         "file",
         "line_no",
-        F.nullif(F.col("direction"), F.lit("")).alias("direction"),
+        F.when(F.col("matched"), F.col("direction")).alias("direction"),
         "n",
         "valid",
         stations.alias("stations"),
@@ -217,43 +204,41 @@ def st_records(lines: DataFrame) -> DataFrame:
 
     Entries keep their order; codes are right-trimmed, '-' and '0' dropped.
     """
-    st = lines.filter(F.col("text").rlike(ST_PATTERN)).select(
-        "file",
-        "line_no",
-        F.regexp_extract("text", ST_PATTERN, 2).cast("int").alias("cnt"),
-        F.regexp_extract("text", ST_PATTERN, 3).alias("payload"),
-    )
-    st = st.filter(F.col("cnt") > 0)
-    idx = F.regexp_extract_all("payload", F.lit(ST_PAIR_PATTERN), 1)
-    plat = F.regexp_extract_all("payload", F.lit(ST_PAIR_PATTERN), 2)
+    text = F.col("text")
+    valid = text.startswith("ST") & _is_direction(F.substring(text, 3, 1)) & _digits(F.substring(text, 4, 3), 3)
+    st = lines.filter(valid & (F.substring(text, 4, 3) != "000")).select("file", "line_no", F.substring(text, 7, REST).alias("payload"))
+    pair = lambda i: F.substring(F.col("payload"), i * 8 + 1, F.lit(8))
+    whole = F.floor(F.length("payload") / 8).cast("int")
+    pairs = F.when(whole > 0, F.transform(F.sequence(F.lit(0), whole - 1), pair)).otherwise(F.array().cast("array<string>"))
     entries = F.transform(
-        F.arrays_zip(idx.alias("i"), plat.alias("p")),
-        lambda e: F.struct(e["i"].cast("int").alias("idx"), _rtrim_ws(e["p"]).alias("plat")),
+        F.filter(pairs, lambda p: _digits(F.substring(p, 1, 3), 3)),
+        lambda p: F.struct(F.substring(p, 1, 3).cast("int").alias("idx"), _rtrim_ws(F.substring(p, 4, 5)).alias("plat")),
     )
     entries = F.filter(entries, lambda e: ~e["plat"].isin("-", "0"))
     return st.select("file", "line_no", entries.alias("entries"))
 
 
-def _expand_tokens(tokens: Column) -> Column:
-    def expand(t):
-        rep = F.substring(t, 2, 2).cast("int")
-        val = F.substring(t, 4, 2)
-        return F.when(t.startswith("*"), F.array_repeat(val, rep)).otherwise(F.array(t))
-
-    return F.flatten(F.transform(tokens, expand))
-
-
 def ft_records(lines: DataFrame) -> DataFrame:
-    """FT records: file, line_no, pattern_id, deltas (array<int>, NULL = skip)."""
-    ft = lines.filter(F.col("text").rlike(FT_PATTERN)).select(
-        "file",
-        "line_no",
-        F.regexp_extract("text", FT_PATTERN, 1).alias("pattern_id"),
-        F.regexp_extract("text", FT_PATTERN, 2).alias("body"),
+    """FT records: file, line_no, pattern_id, deltas (array<int>, NULL = skip).
+
+    The tokens end at the last blank, comma or 'N' of the record.
+    """
+    text = F.col("text")
+    body = F.substring(text, 11, REST)
+    valid = text.startswith("FT") & _is_direction(F.substring(text, 3, 1)) & _digits(F.substring(text, 4, 5), 5)
+    ft = lines.filter(valid & body.rlike("[ ,N]")).select(
+        "file", "line_no", F.substring(text, 3, 6).alias("pattern_id"), F.regexp_replace(body, "[ ,N][^ ,N]*$", "").alias("body")
+    )
+    part = lambda group: F.regexp_extract_all("body", F.lit(TIMING_TOKEN), F.lit(group))
+    repeated = F.zip_with(
+        part(1),
+        part(2),
+        lambda times, token: F.array_repeat(
+            F.when(_digits(token, 2), token.cast("int")),
+            F.when(times == "", 1).otherwise(F.substring(times, 2, 2).cast("int")),
+        ),
     )
-    tokens = _expand_tokens(F.regexp_extract_all("body", F.lit(FT_TOKEN_PATTERN), 1))
-    deltas = F.transform(tokens, lambda t: F.when(t.rlike("^[0-9]{2}$"), t.cast("int")))
-    return ft.select("file", "line_no", "pattern_id", deltas.alias("deltas"))
+    return ft.select("file", "line_no", "pattern_id", F.flatten(repeated).alias("deltas"))
 
 
 def timing_patterns(lines: DataFrame) -> DataFrame:
@@ -263,32 +248,57 @@ def timing_patterns(lines: DataFrame) -> DataFrame:
     )
 
 
+def _trip_fields(text: Column) -> Column:
+    """The fields of an FA record, NULL if its layout is not met.
+
+    Four characters may stand between the zeros and the start time.  A notice
+    counts only directly after the closing digits.
+    """
+    at = lambda first, count: F.substring(text, first, count)
+    head = text.startswith("FA") & _is_direction(at(3, 1)) & _digits(at(5, 4), 4) & (at(9, 5) == "00000")
+
+    def fields(start: int) -> Column:
+        rest = at(start + 10, REST)
+        timed = _digits(at(start, 4), 4) & _digits(at(start + 5, 5), 5) & rest.rlike("[0-9]{3}")
+        return F.when(
+            head & timed,
+            F.struct(
+                at(3, 1).alias("direction"),
+                at(4, 1).alias("day_type"),
+                at(5, 4).alias("trip_key"),
+                (at(start, 2).cast("int") * 60 + at(start + 2, 2).cast("int")).alias("start_min"),
+                F.concat(at(3, 1), at(start + 5, 5)).alias("pattern_id"),
+                rest.alias("rest"),
+            ),
+        )
+
+    return F.coalesce(fields(18), fields(14))
+
+
 def trip_records(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Decoded FA records (only those matching the layout)."""
-    body = F.substring("text", 3, 1 << 30)
-    fa = lines.filter(F.col("text").startswith("FA") & body.rlike(FA_PATTERN))
-    fa = fa.withColumn("__g", extract_groups(body, FA_PATTERN, FA_GROUPS))
-
-    def g(i):
-        return F.get(F.col("__g"), i - 1)
-
-    start = g(5)
-    train_no = empty_to_null(g(10))
-    train_type = empty_to_null(g(11))
-    out = fa.select(
-        *[c for c in lines.columns if c not in ("text",)],
-        g(1).alias("direction"),
-        g(2).alias("day_type"),
-        g(3).alias("trip_key"),
-        (F.substring(start, 1, 2).cast("int") * 60 + F.substring(start, 3, 2).cast("int")).alias("start_min"),
-        F.concat(g(1), g(6)).alias("pattern_id"),
-        empty_to_null(g(7)).alias("vehicle_type"),
-        empty_to_null(g(8)).alias("restriction"),
-        F.when(train_no.isNotNull(), F.concat(train_type, train_no)).alias("train"),
-        empty_to_null(g(12)).alias("notice"),
+    others = [c for c in lines.columns if c != "text"]
+    fa = lines.filter(F.col("text").startswith("FA")).withColumn("__fa", _trip_fields(F.col("text"))).filter("__fa is not null")
+    # The vehicle type stands in the first columns after the pattern; what follows is told apart by its form.
+    parts = F.filter(F.split(F.regexp_replace("__fa.rest", '".*$', ""), " +"), lambda p: p != "")
+    fa = fa.withColumn("__parts", parts).withColumn("__vehicle", F.trim(F.substring("__fa.rest", 1, 2)) != "")
+    fa = fa.withColumn("__after", F.when(F.col("__vehicle"), F.slice("__parts", 2, F.size("__parts"))).otherwise(F.col("__parts")))
+    restricted = F.coalesce(F.get("__after", F.lit(0)).rlike("^[A-Za-z][A-Za-z0-9]{1,2}$"), F.lit(False))
+    fa = fa.withColumn("__restricted", restricted)
+    fa = fa.withColumn("__train", F.when(F.col("__restricted"), F.slice("__after", 2, F.size("__after"))).otherwise(F.col("__after")))
+    part = lambda i: F.coalesce(F.get("__train", F.lit(i)), F.lit(""))
+    letters = lambda i: part(i).rlike("^[A-Z]+$")
+    train_type = F.when((F.length(part(1)) == 1) & letters(1) & letters(2), part(2)).when(letters(1), part(1))
+    train = F.when(part(0).rlike("^[A-Z]?[1-9][0-9]{0,5}$"), F.concat(train_type, part(0)))
+    return fa.select(
+        *others,
+        *[F.col("__fa")[c].alias(c) for c in ("direction", "day_type", "trip_key", "start_min", "pattern_id")],
+        F.when(F.col("__vehicle"), F.get("__parts", F.lit(0))).alias("vehicle_type"),
+        F.when(F.col("__restricted"), F.get("__after", F.lit(0))).alias("restriction"),
+        train.alias("train"),
+        empty_to_null(F.regexp_extract("__fa.rest", '[0-9]{3}(".*")', 1)).alias("notice"),
         *([F.col("text")] if keep_text else []),
     )
-    return out
 
 
 TRIP_RECORD_COLUMNS = [
@@ -306,42 +316,78 @@ TRIP_RECORD_COLUMNS = [
 ]
 
 
-def headsign_rules(lines: DataFrame) -> DataFrame:
-    ee = lines.filter(F.col("text").startswith("EE")).withColumn("body", F.substring("text", 3, 1 << 30))
-    ee = ee.filter(F.col("body").rlike(EE_PATTERN))
-
-    def g(i):
-        return F.regexp_extract("body", EE_PATTERN, i)
-
-    return ee.select(
-        *[c for c in lines.columns if c not in ("text", "body")],
-        g(1).alias("direction"),
-        g(2).alias("headsign"),
-        g(3).alias("day_type"),
-        g(4).alias("trip_key"),
-        g(5).cast("int").alias("start_stop"),
-        (g(4) == "0000").alias("all_trips"),
+def _headsign_fields(text: Column) -> Column:
+    """The fields of an EE record, NULL if its layout is not met.
+
+    The headsign runs from the first to the last quote.  Three digits before
+    the last '_' tell the stop it starts at.
+    """
+    quotes = F.split(text, '"')
+    tail = F.ltrim(F.element_at(quotes, -1))
+    before = F.substring(tail, F.lit(1), F.length(tail) - F.locate("_", F.reverse(tail)))
+    valid = (
+        text.startswith("EE")
+        & _is_direction(F.substring(text, 3, 1))
+        & (F.get(quotes, F.lit(0)) == F.concat(F.substring(text, 1, 3), F.lit(" ")))
+        & (F.size(quotes) > 2)
+        & F.element_at(quotes, -1).startswith(" ")
+        & _digits(F.substring(tail, 2, 4), 4)
+        & tail.contains("_")
+        & (F.length(before) >= 8)
+        & _digits(F.right(before, F.lit(3)), 3)
+    )
+    return F.when(
+        valid,
+        F.struct(
+            F.substring(text, 3, 1).alias("direction"),
+            F.array_join(F.slice(quotes, 2, F.size(quotes) - 2), '"').alias("headsign"),
+            F.substring(tail, 1, 1).alias("day_type"),
+            F.substring(tail, 2, 4).alias("trip_key"),
+            F.right(before, F.lit(3)).cast("int").alias("start_stop"),
+            (F.substring(tail, 2, 4) == "0000").alias("all_trips"),
+        ),
     )
 
 
+def _decoded(lines: DataFrame, kind: str, fields: Column) -> DataFrame:
+    """The records of a kind that meet their layout, with their fields as columns."""
+    others = [c for c in lines.columns if c != "text"]
+    return lines.filter(F.col("text").startswith(kind)).select(*others, fields.alias("__f")).filter("__f is not null").select(*others, "__f.*")
+
+
+def headsign_rules(lines: DataFrame) -> DataFrame:
+    return _decoded(lines, "EE", _headsign_fields(F.col("text")))
+
+
 HEADSIGN_RULE_COLUMNS = ["file", "line_no", "direction", "headsign", "day_type", "trip_key", "start_stop", "all_trips"]
 
 
-def route_descriptions(lines: DataFrame) -> DataFrame:
-    bu = lines.filter(F.col("text").startswith("BU")).withColumn("body", F.substring("text", 3, 1 << 30))
-    bu = bu.filter(F.col("body").rlike(BU_PATTERN))
-
-    def g(i):
-        return F.regexp_extract("body", BU_PATTERN, i)
-
-    long_name = F.concat(g(5), g(6))
-    return bu.select(
-        *[c for c in lines.columns if c not in ("text", "body")],
-        g(1).alias("direction"),
-        g(2).alias("short_id"),
-        g(3).alias("source_type"),
-        F.when(long_name == "", F.lit(None).cast("string")).otherwise(long_name).alias("long_name"),
+def _route_fields(text: Column) -> Column:
+    """The fields of a BU record, NULL if its layout is not met."""
+    pieces = F.split(text, '"')  # what stands before, between and after the seven quoted fields
+    between = F.filter(pieces, lambda p, i: (i > 0) & (i % 2 == 0) & (i < 14))
+    valid = (
+        text.startswith("BU")
+        & _is_direction(F.substring(text, 3, 1))
+        & (F.size(pieces) == 15)
+        & (F.get(pieces, F.lit(0)) == F.concat(F.substring(text, 1, 3), F.lit(" ")))
+        & F.forall(between, lambda p: p == " ")
+        & F.get(pieces, F.lit(14)).rlike("^ [0-9]*[NY]")
     )
+    quoted = lambda n: F.get(pieces, F.lit(2 * n - 1))
+    return F.when(
+        valid,
+        F.struct(
+            F.substring(text, 3, 1).alias("direction"),
+            quoted(1).alias("short_id"),
+            quoted(2).alias("source_type"),
+            empty_to_null(F.concat(quoted(4), quoted(5))).alias("long_name"),
+        ),
+    )
+
+
+def route_descriptions(lines: DataFrame) -> DataFrame:
+    return _decoded(lines, "BU", _route_fields(F.col("text")))
 
 
 ROUTE_DESCRIPTION_COLUMNS = ["file", "line_no", "direction", "short_id", "source_type", "long_name"]
@@ -349,11 +395,9 @@ ROUTE_DESCRIPTION_COLUMNS = ["file", "line_no", "direction", "short_id", "source
 
 def unparsed_records(lines: DataFrame) -> DataFrame:
     """FA, EE and BU records that do not match their layout: file, line_no, reason."""
-    prefix = F.substring("text", 1, 2)
-    body = F.substring("text", 3, 1 << 30)
-    bad = (
-        F.when((prefix == "FA") & ~body.rlike(FA_PATTERN), F.lit("fa_unparsed"))
-        .when((prefix == "EE") & ~body.rlike(EE_PATTERN), F.lit("ee_unparsed"))
-        .when((prefix == "BU") & ~body.rlike(BU_PATTERN), F.lit("bu_unparsed"))
+    text = F.col("text")
+    layouts = {"FA": _trip_fields(text), "EE": _headsign_fields(text), "BU": _route_fields(text)}
+    reason = F.coalesce(
+        *[F.when(text.startswith(kind) & fields.isNull(), F.lit(f"{kind.lower()}_unparsed")) for kind, fields in layouts.items()]
     )
-    return lines.select("file", "line_no", bad.alias("reason")).filter(F.col("reason").isNotNull())
+    return lines.select("file", "line_no", reason.alias("reason")).filter("reason is not null")

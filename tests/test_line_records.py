@@ -38,6 +38,32 @@ def test_trip_record_fields(spark):
     assert r.restriction is None and r.train is None and r.notice is None
 
 
+def test_trip_record_with_all_fields(spark):
+    texts = [
+        "FAH276570000000001932100001R1    A06   92926  N  IRE     03604106334965132000",
+        "FAH027840000000000555100002      66802  S     03827167789780554000",
+        "FAR00013000000000074110000210    00259566690408925000",
+        # Stray text in front or a missing key: not a trip.
+        "FA xH027840000000000555100002      66802  N  S     03827167789780554000",
+        "FAH0278400001000000555100002      66802  N  S     03827167789780554000",
+    ]
+    df = lines_df(spark, texts)
+    rows = {r.line_no: r for r in L.trip_records(df).collect()}
+    fields = lambda r: (r.trip_key, r.start_min, r.pattern_id, r.vehicle_type, r.restriction, r.train)
+    assert {n: fields(r) for n, r in rows.items()} == {
+        1: ("7657", 19 * 60 + 32, "H00001", "R1", "A06", "IRE92926"),
+        2: ("2784", 5 * 60 + 55, "H00002", None, None, "S66802"),
+        3: ("0013", 7 * 60 + 41, "R00002", "10", None, None),
+    }
+    assert [(r.line_no, r.reason) for r in L.unparsed_records(df).orderBy("line_no").collect()] == [(4, "fa_unparsed"), (5, "fa_unparsed")]
+
+
+def test_records_with_text_in_front_are_not_decoded(spark):
+    df = lines_df(spark, ['EEx H "Post" 0018200000-00000002_000', 'BUx H "7" "Bus" "" "" "" "" "" 0N', 'BUH "7" "Bus" "" "" "" "" 0N'])
+    assert L.headsign_rules(df).count() == 0 and L.route_descriptions(df).count() == 0
+    assert L.unparsed_records(df).count() == 3
+
+
 def test_headsign_and_route_description(spark):
     df = lines_df(spark, ['EER "Haupt  Bahnhof" A000000000-00000004_000', 'BUR "7" "Bus " "" "Ost - " "" "" "" 12Y'])
     ee = L.headsign_rules(df).collect()[0]
@@ -87,11 +113,3 @@ def test_later_trip_record_wins(spark):
     conv = Conversion(tiny_export(spark, rows))
     st = conv.stop_times.filter(F.col("stop_sequence") == 0).collect()
     assert [(r.trip_id, r.arrival_time) for r in st] == [("10000_H00001", "09:00:00")]
-
-
-def test_extract_groups_single_pass(spark):
-    from railyard.functions.text import extract_groups
-
-    df = spark.createDataFrame([("xxAB12yy",), ("AB1",), ("zz",)], "t string")
-    got = [r.g for r in df.select(extract_groups(F.col("t"), "([A-Z]{2})([0-9])([0-9])?", 3).alias("g")).collect()]
-    assert got == [["AB", "1", "2"], ["AB", "1", ""], None]

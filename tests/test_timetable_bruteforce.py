@@ -13,18 +13,47 @@ import pytest
 from pyspark.sql import functions as F
 
 from railyard.plans.feed import Conversion
-from railyard.sources.line_files import EE_PATTERN, FA_PATTERN, FT_PATTERN, FT_TOKEN_PATTERN
 from railyard.sources.tables import load_export
 
 
-def _expand(body):
-    out = []
-    for tok in re.findall(FT_TOKEN_PATTERN, body):
-        if tok.startswith("*"):
-            out.extend([tok[3:5] if len(tok) == 5 else tok[3]] * int(tok[1:3]))
+def _deltas(tokens):
+    """Minutes per position, None for a skipped one."""
+    out, at = [], 0
+    while at < len(tokens):
+        times = 1
+        if tokens[at] == "*":
+            times, at = int(tokens[at + 1 : at + 3]), at + 3
+        if tokens[at] in "-|$":
+            out += [None] * times
+            at += 1
         else:
-            out.append(tok)
-    return [int(t) if re.fullmatch(r"[0-9]{2}", t) else None for t in out]
+            out += [int(tokens[at : at + 2])] * times
+            at += 2
+    return out
+
+
+def _trip(text):
+    """(direction, day type, key, start minute, timing pattern, restriction), or None."""
+    head = text[2:27]
+    if len(head) < 25 or head[0] not in "HR" or head[6:11] != "00000" or not (head[2:6] + head[15:19] + head[20:25]).isdigit():
+        return None
+    rest = text[27:]
+    fields = rest.split()
+    if rest[:2].strip():
+        fields = fields[1:]
+    restriction = fields[0] if fields and len(fields[0]) in (2, 3) and fields[0][0].isalpha() else None
+    return head[0], head[1], head[2:6], int(head[15:17]) * 60 + int(head[17:19]), head[0] + head[20:25], restriction
+
+
+def _rule(text):
+    """(direction, headsign, day type, trip key, first stop), or None."""
+    head, _, rest = text.partition('"')
+    headsign, quote, tail = rest.rpartition('"')
+    tail = tail.strip()
+    stop = tail.rpartition("_")[0][-3:]
+    if len(head) != 4 or not quote or not (tail[1:5] + stop).isdigit():
+        return None
+    return head[2], headsign, tail[0], tail[1:5], int(stop)
 
 
 def interpret(files, catalog):
@@ -54,29 +83,26 @@ def interpret(files, catalog):
                         if plat not in ("-", "0") and int(idx) < len(stops):
                             stops[int(idx)] += plat
             elif text.startswith("FT"):
-                m = re.match(FT_PATTERN, text)
-                if m:
-                    patterns[m.group(1)] = _expand(m.group(2))
+                end = max(text.rfind(c) for c in " ,N")
+                if end >= 10:
+                    patterns[text[2:8]] = _deltas(text[10:end])
             elif text.startswith("FA"):
-                m = re.search(FA_PATTERN, text[2:])
-                if not m or m.start() != 0:
+                found = _trip(text)
+                if found is None:
                     continue
-                g = [x or None for x in m.groups()]
-                d, day, key = g[0], g[1], g[2]
-                restriction = g[7]
+                d, day, key, start, pattern, restriction = found
                 trip_id = line_key + d + day + (restriction or "") + key
-                start = int(g[4][:2]) * 60 + int(g[4][2:])
                 prev = trips.get(trip_id)
                 if prev is None or (file, line_no) > (prev["file"], prev["line_no"]):
                     trips[trip_id] = dict(
                         file=file, line_no=line_no, route_id=route_id, direction=d, day=day, key=key,
                         service=restriction or day, start=start, stops=stops,
-                        deltas=patterns.get(d + g[5]), pattern=d + g[5],
+                        deltas=patterns.get(pattern), pattern=pattern,
                     )
             elif text.startswith("EE"):
-                m = re.search(EE_PATTERN, text[2:])
-                if m and m.start() == 0:
-                    rules.append((file, line_no, m.group(1), m.group(2), m.group(3), m.group(4), int(m.group(5))))
+                found = _rule(text)
+                if found is not None:
+                    rules.append((file, line_no, *found))
     stop_times = {}
     out_trips = {}
     for tid, t in trips.items():

@@ -44,6 +44,22 @@ def test_components_chains_cycles_and_isolated_nodes(spark):
     assert got == union_find(ids, edges)
 
 
+@pytest.mark.parametrize("shape", ["valley", "cycle", "random"])
+def test_components_of_any_length(spark, shape):
+    """Long chains resolve also where the ids fall towards the middle, so that every step is a local minimum."""
+    rng = random.Random(3)
+    half = [2 * i for i in range(200, 0, -1)] + [2 * i + 1 for i in range(200)]
+    edges = {
+        "valley": list(zip(half, half[1:])),
+        "cycle": [(i * 7 % 401, (i + 1) * 7 % 401) for i in range(401)],
+        "random": [(rng.randrange(500), rng.randrange(500)) for _ in range(350)],
+    }[shape]
+    ids = sorted({n for e in edges for n in e})
+    got = connected_components(None, spark.createDataFrame(edges, "src long, dst long")).collect()
+    linked = {n for a, b in edges if a != b for n in (a, b)}
+    assert {r.id: r.component for r in got} == {n: c for n, c in union_find(ids, edges).items() if n in linked}
+
+
 def test_block_id_prefers_trip_without_incoming_link(spark):
     # Made-up links: a -> b -> c is a chain; x <-> y is a cycle; z has no onward trip.
     conns = spark.createDataFrame(
