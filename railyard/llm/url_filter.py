@@ -99,7 +99,7 @@ def propagate(seeds: DataFrame, links: DataFrame, scratch: Scratch, name: str) -
     return scores
 
 
-def judge_hosts(judged: DataFrame, links: DataFrame, threshold: float = 1.0) -> DataFrame:
+def judge_hosts(judged: DataFrame, links: DataFrame, threshold: float = 0.5) -> DataFrame:
     """``judged(host, verdict)`` with a row for each page -> ``(host, trust, distrust, host_verdict)``."""
     scratch = Scratch(judged.sparkSession, "url-filter")
     share = lambda verdict: F.avg(F.when(F.col("verdict") == verdict, 1.0).otherwise(0.0))
@@ -115,7 +115,7 @@ def judge_hosts(judged: DataFrame, links: DataFrame, threshold: float = 1.0) ->
     return scored.select("host", "trust", "distrust", F.when(bad, "block").otherwise("allow").alias("host_verdict"))
 
 
-def filter_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, threshold: float = 1.0) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: tuple[UrlRule, ...] = RULES, threshold: float = 0.5) -> DataFrame:
     """``pages(page_id, url, html)`` -> ``(page_id, host, path, rule, verdict, trust, distrust)``."""
     host, path = host_of(F.col("url")), path_of(F.col("url"))
     parsed = pages.select("page_id", host.alias("host"), path.alias("path")).select("*", _by_rule(F.col("host"), F.col("path"), rules).alias("by"))
