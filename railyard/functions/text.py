@@ -33,7 +33,8 @@ def field(fields: Column, position: int) -> Column:
 
 def clock(minutes: Column) -> Column:
     """Minutes after service-day midnight as 'HH:MM:00'; hours may pass 24."""
-    return F.format_string("%02d:%02d:00", F.floor(minutes / 60).cast("int"), F.pmod(minutes, F.lit(60)))
+    text = F.format_string("%02d:%02d:00", F.floor(minutes / 60).cast("int"), F.pmod(minutes, F.lit(60)))
+    return F.when(minutes.isNotNull(), text)
 
 
 def clock_minutes(clock_text: Column) -> Column:

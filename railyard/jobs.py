@@ -1,25 +1,36 @@
 """Entry points: one function per job, each taking ``(spark, root)``.
 
 ``root`` is an export folder holding the raw tables ``export_lines``,
-``line_file_lines``, ``planner_responses`` and ``route_type_lookup``.  Each
-function returns a lazy DataFrame (jobs that write, like ``export_feed``,
-return a report of what they wrote).  Jobs that write need a shared folder:
-they take an explicit path, defaulting to a folder below the session's
-``spark.checkpoint.dir``.
+``line_file_lines``, ``planner_responses`` and ``route_type_lookup``; a
+delivery holds ``raw_export_files`` instead.
+
+Jobs that build a table of the feed write it as Parquet and return it as read
+from the written files; ``export_feed`` and ``convert_feed`` return a report of
+what they wrote.  They take the folder to write to, which defaults to one below
+the session's shared folder, and replace what an earlier run left there.  All
+other jobs return a lazy DataFrame.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from railyard.plans import delivery as D
+from railyard.plans import operations as O
+from railyard.plans import shapes as SH
 from railyard.plans.feed import DEFAULT_AS_OF, DEFAULT_SINCE, Conversion
 from railyard.plans.transfers import ARRIVAL_COLUMNS
 from railyard.session import checkpoint_dir
 from railyard.sources import export_files as X
 from railyard.sources import line_files as L
-from railyard.sources.tables import load_export
+from railyard.sources.raw_files import delivered_lines
+from railyard.sources.tables import load_export, read_table
+
+PLANNER_ENDPOINT = "http://planner.example/XML_TRIP_REQUEST2"
+# Details of the operator that a delivery is converted for.
+AGENCY_DETAILS = {"agency_url": "http://www.meinVerkehrsbetrieb.de", "agency_phone": "00491234567"}
 
 
 def conversion(
@@ -45,13 +56,22 @@ def _shared(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
+def _write(df: DataFrame, name: str, path: str | None) -> DataFrame:
+    """Write a table below ``path``, replacing an earlier one, and return it as written."""
+    target = f"{path or _shared(df.sparkSession, 'tables')}/{name}"
+    df.write.mode("overwrite").parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 # ------------------------------------------------------------------ sources
 def source_file_inventory(spark, root):
     return X.source_file_inventory(load_export(spark, root))
 
 
-def staging_load(spark, root):
-    return X.staging_load(load_export(spark, root))
+def staging_load(spark, root, path: str | None = None):
+    tables = load_export(spark, root)
+    X.write_staging(tables, path or _shared(spark, "staging"))
+    return X.staging_load(tables)
 
 
 def load_rejects(spark, root):
@@ -104,8 +124,8 @@ def stop_coordinates(spark, root):
     return conversion(spark, root).stop_coordinates()
 
 
-def build_stops(spark, root):
-    return conversion(spark, root).stops
+def build_stops(spark, root, path: str | None = None):
+    return _write(conversion(spark, root).stops, "stops", path)
 
 
 def flagged_stops(spark, root):
@@ -129,8 +149,8 @@ def service_days(spark, root):
     return conversion(spark, root).service_days
 
 
-def build_calendar(spark, root):
-    return conversion(spark, root).calendar
+def build_calendar(spark, root, path: str | None = None):
+    return _write(conversion(spark, root).calendar, "calendar", path)
 
 
 def holiday_dates(spark, root):
@@ -141,8 +161,8 @@ def holiday_exceptions(spark, root):
     return conversion(spark, root).holiday_exceptions
 
 
-def build_calendar_dates(spark, root):
-    return conversion(spark, root).calendar_dates
+def build_calendar_dates(spark, root, path: str | None = None):
+    return _write(conversion(spark, root).calendar_dates, "calendar_dates", path)
 
 
 def used_services(spark, root):
@@ -162,20 +182,20 @@ def trip_service_dates(spark, root):
 
 
 # ---------------------------------------------------------------- timetable
-def build_routes(spark, root):
-    return conversion(spark, root).routes
+def build_routes(spark, root, path: str | None = None):
+    return _write(conversion(spark, root).routes, "routes", path)
 
 
-def build_trips(spark, root):
-    return conversion(spark, root).trips
+def build_trips(spark, root, path: str | None = None):
+    return _write(conversion(spark, root).trips, "trips", path)
 
 
 def stop_events(spark, root):
     return conversion(spark, root).stop_events
 
 
-def build_stop_times(spark, root):
-    return conversion(spark, root).stop_times
+def build_stop_times(spark, root, path: str | None = None):
+    return _write(conversion(spark, root).stop_times, "stop_times", path)
 
 
 def trip_sequences(spark, root):
@@ -211,12 +231,15 @@ def transfer_connections(spark, root):
     return shared(spark, root).transfer_connections
 
 
-def build_transfers(spark, root):
-    return shared(spark, root).transfers
+def build_transfers(spark, root, path: str | None = None):
+    return _write(shared(spark, root).transfers, "transfers", path)
 
 
-def assign_blocks(spark, root):
-    return shared(spark, root).blocks
+def assign_blocks(spark, root, path: str | None = None):
+    """Block of every linked trip; the trips table is written with the block ids."""
+    conv = shared(spark, root)
+    trips = _write(conv.trips_with_blocks, "trips", path)
+    return trips.filter("block_id is not null").select("trip_id", "block_id")
 
 
 def block_sizes(spark, root):
@@ -236,16 +259,24 @@ def shape_requests(spark, root):
     return shared(spark, root).shape_requests()
 
 
-def shape_points(spark, root):
-    return conversion(spark, root).shapes
+def shape_request_table(spark, root, path: str | None = None, endpoint: str = PLANNER_ENDPOINT, stop_prefix: str = ""):
+    requests = shared(spark, root).shape_requests()
+    return _write(SH.request_table(requests, endpoint, stop_prefix), "shape_requests", path)
+
+
+def shape_points(spark, root, path: str | None = None):
+    """The shapes table; documents that cannot be read are written to ``malformed_responses``."""
+    conv = conversion(spark, root)
+    _write(SH.malformed_responses(conv.tables.planner_responses), "malformed_responses", path)
+    return _write(conv.shapes, "shapes", path)
 
 
 def shape_headsigns(spark, root):
     return conversion(spark, root).shape_headsigns
 
 
-def apply_shapes(spark, root):
-    return shared(spark, root).apply_shapes()
+def apply_shapes(spark, root, path: str | None = None):
+    return _write(shared(spark, root).apply_shapes(), "trips", path)
 
 
 # ---------------------------------------------------------------- analytics
@@ -282,9 +313,9 @@ def approx_headway_quantiles(spark, root):
 
 
 # ------------------------------------------------------------- whole feed
-def convert_feed(spark, root):
-    """Whole conversion; returns the row count of every pruned feed table."""
-    return shared(spark, root).feed_summary()
+def convert_feed(spark, root, path: str | None = None):
+    """Whole conversion: writes the pruned seven-table feed with its transfers and shapes, and reports the rows."""
+    return shared(spark, root).export_feed(path or _shared(spark, "feed"), extras=True)
 
 
 def export_feed(spark, root, path: str | None = None):
@@ -299,3 +330,36 @@ def feed_integrity_report(spark, root):
 
 def feed_rejects(spark, root):
     return shared(spark, root).feed_rejects()
+
+
+# --------------------------------------------------------------- deliveries
+def _delivered(spark, root):
+    return delivered_lines(read_table(spark, root, "raw_export_files"))
+
+
+def raw_export_lines(spark, root, path: str | None = None):
+    """The lines of every delivered file, written as one table with the name of the line table they belong to."""
+    return _write(_delivered(spark, root), "delivered_lines", path)
+
+
+def convert_delivery(spark, root, path: str | None = None, agency_details: dict[str, str] = AGENCY_DETAILS):
+    """Whole conversion of a delivery into a written feed; one row per written trip."""
+    return D.convert_delivery(_delivered(spark, root), path or _shared(spark, "delivery"), agency_details)
+
+
+def timetable_changes(spark, root):
+    """Trips added, removed, rerouted or retimed since the delivery."""
+    before = Conversion(D.delivered_tables(_delivered(spark, root)))
+    return O.timetable_changes(before.trip_table, conversion(spark, root).trip_table)
+
+
+# --------------------------------------------------------------- operations
+def peak_vehicles(spark, root):
+    conv = conversion(spark, root)
+    return O.peak_vehicles(conv.trip_table, conv.running_dates)
+
+
+def earliest_arrivals(spark, root, start: str = "1000001", date: dt.date = dt.date(2026, 6, 2), minute: int = 8 * 60):
+    """Earliest arrival at every station for a traveller who is at ``start`` at this minute of the date."""
+    conv = conversion(spark, root)
+    return O.earliest_arrivals(conv.stop_time_rows, conv.running_dates, start, date, minute)

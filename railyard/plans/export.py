@@ -1,17 +1,19 @@
 """Writing the feed and checking its references.
 
-``write_feed`` first materialises every source table (persisted, counted),
-so a failing source stops the export before any folder is replaced; then it
-writes one CSV folder per table with a header, replacing earlier output.
+``write_feed`` first writes every table to the shared folder for intermediate
+tables, so a failing source stops the export before any folder is replaced.
+From there it writes one CSV folder per table with a header, replacing earlier
+output.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from railyard.session import Scratch
+
 FEED_TABLES = ("agency", "stops", "routes", "trips", "stop_times", "calendar", "calendar_dates")
 # Tables the conversion builds but leaves out of the default export.
 EXTRA_TABLES = ("transfers", "shapes")
@@ -39,25 +41,22 @@ def for_csv(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_feed(spark: SparkSession, feed: dict[str, DataFrame], path: str, single_file: bool = False) -> DataFrame:
+def write_feed(spark: SparkSession, feed: dict[str, DataFrame], path: str) -> DataFrame:
     """Write the feed tables under ``path``; return (table_name, rows_written)."""
     names = [n for n in (*FEED_TABLES, *EXTRA_TABLES) if n in feed]
-    staged = {}
-    counts = {}
-    try:
-        for name in names:
-            df = for_csv(feed[name]).persist(StorageLevel.MEMORY_AND_DISK)
-            staged[name] = df
-            counts[name] = df.count()
-        for name in names:
-            out = staged[name].coalesce(1) if single_file else staged[name]
-            out.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path.rstrip('/')}/{name}")
-    finally:
-        for df in staged.values():
-            df.unpersist()
-    return spark.createDataFrame(
-        [(n, int(counts[n])) for n in names], "table_name string, rows_written bigint"
-    )
+    scratch = Scratch(spark, "feed")
+    staged = {name: scratch.write(for_csv(feed[name]), name) for name in names}
+    counts = [(name, staged[name].count()) for name in names]
+    for name in names:
+        staged[name].write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{path.rstrip('/')}/{name}")
+        scratch.drop(name)
+    return spark.createDataFrame(counts, "table_name string, rows_written bigint")
+
+
+def read_feed_table(spark: SparkSession, path: str, name: str, columns: list[str]) -> DataFrame:
+    """A written feed table as text columns; empty fields are NULL."""
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    return spark.read.schema(schema).options(header="true", quote='"', escape='"', enforceSchema="false").csv(f"{path.rstrip('/')}/{name}")
 
 
 def integrity_report(feed: dict[str, DataFrame]) -> DataFrame:

@@ -48,11 +48,13 @@ class Conversion:
         as_of: dt.date = DEFAULT_AS_OF,
         since: dt.date = DEFAULT_SINCE,
         reuse: bool = False,
+        agency_details: dict[str, str] | None = None,
     ):
         self.tables = tables
         self.as_of = as_of
         self.since = since
         self.reuse = reuse
+        self.agency_details = agency_details
 
     def _shared(self, df: DataFrame) -> DataFrame:
         if not self.reuse:
@@ -131,7 +133,7 @@ class Conversion:
 
     @cached_property
     def agency(self) -> DataFrame:
-        return R.build_agency(self.staging_table("OpBranch"))
+        return R.build_agency(self.staging_table("OpBranch"), self.agency_details)
 
     def timetable_rejects(self) -> DataFrame:
         lines = self.catalog_lines
@@ -362,25 +364,17 @@ class Conversion:
             "calendar_dates": self.used_service_dates,
         }
 
-    def export_feed(self, path: str, single_file: bool = False, extras: bool = False) -> DataFrame:
+    def export_feed(self, path: str, extras: bool = False) -> DataFrame:
         """Write the feed as CSV; ``extras`` adds the transfers and shapes tables."""
         feed = self.feed()
         if extras:
             feed.update({"transfers": self.transfers, "shapes": self.shapes})
-        return E.write_feed(self.spark, feed, path, single_file)
+        return E.write_feed(self.spark, feed, path)
 
     def feed_integrity_report(self) -> DataFrame:
         # No check reads block_id, so the block assignment is not needed.
         return E.integrity_report(self.feed(with_blocks=False))
 
-    def feed_summary(self) -> DataFrame:
-        """Row count per table of the pruned feed (lazy; one aggregate each)."""
-        out = None
-        for name, df in self.feed().items():
-            c = df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
-            out = c if out is None else out.unionByName(c)
-        return out
-
     def feed_rejects(self) -> DataFrame:
         """All rows dropped or degraded by any stage: stage, reason, file, line_no, detail."""
         load = X.load_rejects(self.tables).select(

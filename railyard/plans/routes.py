@@ -79,11 +79,11 @@ def resolve_routes(sources: DataFrame, lookup: DataFrame) -> DataFrame:
     """Route rows with chosen type source and mapped type.
 
     Adds chosen_type, chosen_line (record holding it), mapped (bool) and
-    route_type.  The lookup is a small fixed table and is broadcast.
+    route_type.
     """
     chosen_type = F.when(F.col("bu_line").isNotNull(), F.col("bu_type")).otherwise(F.col("fa_type"))
     chosen_line = F.when(F.col("bu_line").isNotNull(), F.col("bu_line")).otherwise(F.col("fa_line"))
-    lk = F.broadcast(lookup.select(F.col("source_type").alias("chosen_type"), F.col("route_type").alias("mapped_type")))
+    lk = lookup.select(F.col("source_type").alias("chosen_type"), F.col("route_type").alias("mapped_type"))
     out = sources.withColumn("chosen_type", chosen_type).withColumn("chosen_line", chosen_line)
     out = out.join(lk, "chosen_type", "left")
     route_type = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from railyard.sources.raw_files import read_export_folder
+from railyard.sources.raw_files import delivered_lines, read_export_folder, user_route_types
 
 # Made-up file contents with characters outside ASCII.
 TABLE_LINES = ["tbl;OpBranch", 'rec;1;"10";"Straßenbahn Göttingen Süd";;;;;;;;;;']
@@ -19,11 +19,32 @@ def test_code_pages_and_line_endings(spark, scratch_dir):
         f.write("\r\n".join(LINE_LINES).encode("cp850") + b"\r\n")
     with open(os.path.join(scratch_dir, "lin", "lnrlit"), "wb") as f:
         f.write("tbl;TabelleLnrlit".encode("cp1252"))
-    export_lines, line_file_lines = read_export_folder(spark, scratch_dir)
-    got = sorted((r.file, r.line_no, r.text) for r in export_lines.collect())
-    assert got == [("bzw", 1, TABLE_LINES[0]), ("bzw", 2, TABLE_LINES[1]), ("lin/lnrlit", 1, "tbl;TabelleLnrlit")]
-    got = sorted((r.file, r.line_no, r.text) for r in line_file_lines.collect())
-    assert got == [("lin/10000_.j26", 1, LINE_LINES[0] + "\r"), ("lin/10000_.j26", 2, LINE_LINES[1] + "\r")]
+    got = sorted((r.source_table, r.file, r.line_no, r.text) for r in read_export_folder(spark, scratch_dir).collect())
+    tables = [("bzw", 1, TABLE_LINES[0]), ("bzw", 2, TABLE_LINES[1]), ("lin/lnrlit", 1, "tbl;TabelleLnrlit")]
+    lines = [("lin/10000_.j26", 1, LINE_LINES[0]), ("lin/10000_.j26", 2, LINE_LINES[1])]
+    assert got == [("export_lines", *t) for t in tables] + [("line_file_lines", *t) for t in lines]
+
+
+def test_pieces_may_be_cut_anywhere(spark):
+    # Made up: both line ends, a lone CR, blank lines, a byte without a character, no end after the last line.
+    whole = {"lin/a.j26": b"\x81b\r\n\r\nc\rd\n\ne\r", "tgtyp": b"\xfc\x81\nx\r\n", "one": b"long" * 9, "empty": b"", "ends": b"\n\n"}
+    want = []
+    for file, content in whole.items():
+        lines = content.decode("cp850" if "/" in file else "cp1252", errors="replace").split("\n")
+        ended, rest = lines[:-1], lines[-1]
+        texts = [t.removesuffix("\r") for t in ended] + ([rest] if rest else [])
+        want += [(file, n, t) for n, t in enumerate(texts, 1)]
+    for size in (1, 2, 5, 100):
+        rows = [(f, 3 * i, c[i : i + size]) for f, c in whole.items() for i in range(0, max(len(c), 1), size)]
+        pieces = spark.createDataFrame(rows[::-1], "file string, piece_no long, content binary")
+        got = sorted((r.file, r.line_no, r.text) for r in delivered_lines(pieces).collect())
+        assert got == sorted(want)
+
+
+def test_user_route_types(spark):
+    texts = ["type;route_type", "bus;3", "", "cable ;6", "a;b;4", "bus;2", "x;none"]
+    lines = spark.createDataFrame([("mapping_route_types.txt", i, t) for i, t in enumerate(texts)], "file string, line_no long, text string")
+    assert sorted(tuple(r) for r in user_route_types(lines).collect()) == [("a;b", 4), ("bus", 2), ("cable ", 6)]
 
 
 def test_route_type_file(spark, scratch_dir):
