@@ -2,15 +2,15 @@
 
 A transfer rule names a feeder (line, direction, day type, station, arrival
 window) and an onward side (line, direction, day type, station, latest
-minute).  Matching is two equi-joins with range conditions over the stop
-events – the line key, direction and day type are carried as columns of the
-events, so no prefix matching on ids is needed – and the first onward event
-per feeder arrival is taken with a partial ``min`` aggregate.
+minute).  Arrivals are an equi-join with a range condition over the stop
+events: line key, direction and day type are columns of the events, so no
+prefix of an id has to be matched.  The first onward event of an arrival is
+looked up in time order, so pairs of arrivals and events are never listed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.operators.components import connected_components
@@ -124,56 +124,54 @@ ARRIVAL_COLUMNS = ["file", "line_no", "from_day", "to_day", "trip_id", "stop_id"
 
 
 def transfer_connections(arrivals: DataFrame, events: DataFrame) -> DataFrame:
-    """First onward event per feeder arrival (ties: trip_id, stop_sequence)."""
-    a = arrivals.select(
-        "file",
-        "line_no",
-        "from_day",
-        "to_day",
-        F.col("trip_id").alias("from_trip_id"),
-        F.col("stop_id").alias("from_stop_id"),
-        F.col("stop_sequence").alias("from_seq"),
-        F.col("arrival_min").alias("from_arr"),
-        F.col("service_id").alias("a_service"),
-        F.col("to_station").cast("string").alias("to_station_id"),
-        "to_line",
-        "to_dir",
-        "until_min",
-        "seated",
-    )
-    e = events.select(
-        F.col("trip_id").alias("to_trip_id"),
-        F.col("stop_id").alias("to_stop_id"),
-        F.col("stop_sequence").alias("to_seq"),
-        F.col("station_id").alias("e_station"),
-        F.col("arrival_min").alias("e_arr"),
-        F.col("line_key").alias("e_line"),
-        F.col("direction").alias("e_dir"),
-        F.col("day_type").alias("e_day"),
-        F.col("service_id").alias("e_service"),
-    )
-    cond = (
-        (a.to_line == e.e_line)
-        & (a.to_dir == e.e_dir)
-        & (a.to_day == e.e_day)
-        & (a.a_service == e.e_service)
-        & (a.to_station_id == e.e_station)
-        & (e.to_trip_id != a.from_trip_id)
-        & (e.e_arr >= a.from_arr)
-        & (e.e_arr <= a.until_min)
-    )
-    j = a.join(e, cond, "inner")
-    key = ["file", "line_no", "from_day", "to_day", "from_trip_id", "from_stop_id", "from_seq", "from_arr", "seated"]
-    best = j.groupBy(*key).agg(
-        F.min(F.struct("e_arr", "to_trip_id", "to_seq", "to_stop_id")).alias("b")
-    )
-    return best.select(
+    """First onward event per feeder arrival (ties: trip_id, stop_sequence).
+
+    Arrivals and events of a line, direction, day type, service and station are
+    read in one pass from the latest minute to the earliest.  At each arrival
+    the last event seen is the first one onward; where that belongs to the
+    feeder trip itself, the first event of another trip after it takes its place.
+    """
+    place = ["line", "dir", "day", "service", "station"]
+    at = Window.partitionBy(*place)
+    event = F.struct(F.col("arrival_min").alias("min"), "trip_id", F.col("stop_sequence").alias("seq"), "stop_id")
+    onward = events.select(
+        F.col("line_key").alias("line"),
+        F.col("direction").alias("dir"),
+        F.col("day_type").alias("day"),
+        F.col("service_id").alias("service"),
+        F.col("station_id").alias("station"),
+        event.alias("event"),
+    )
+    earlier_trip = F.lag("event.trip_id").over(at.orderBy("event"))
+    opens = F.when(earlier_trip.isNull() | (earlier_trip != F.col("event.trip_id")), F.col("event"))
+    feeder = F.struct(
+        "file", "line_no", "from_day", "to_day", F.col("trip_id").alias("from_trip_id"), F.col("stop_id").alias("from_stop_id"), "until_min", "seated"
+    )
+    waiting = arrivals.select(
+        F.col("to_line").alias("line"),
+        F.col("to_dir").alias("dir"),
+        F.col("to_day").alias("day"),
+        F.col("service_id").alias("service"),
+        F.col("to_station").cast("string").alias("station"),
+        F.col("arrival_min").alias("minute"),
+        feeder.alias("feeder"),
+    )
+    both = onward.withColumn("opens", opens).withColumn("minute", F.col("event.min")).unionByName(waiting, allowMissingColumns=True)
+    # At the same minute events come before arrivals, so that an arrival sees them.
+    backwards = at.orderBy(F.desc("minute"), F.col("feeder").isNotNull(), F.desc("event"))
+    other = F.last("opens", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    pair = F.when(F.col("event").isNotNull(), F.struct("event", F.col("other")))
+    seen = F.last("pair", ignorenulls=True).over(backwards.rowsBetween(Window.unboundedPreceding, 0))
+    found = both.withColumn("other", other).withColumn("pair", pair).withColumn("seen", seen).filter("feeder is not null")
+    own = F.col("seen.event.trip_id") == F.col("feeder.from_trip_id")
+    chosen = found.select("feeder.*", F.when(own, F.col("seen.other")).otherwise(F.col("seen.event")).alias("to"))
+    return chosen.filter("to.min <= until_min").select(
         "file",
         "line_no",
         "from_trip_id",
         "from_stop_id",
-        F.col("b.to_trip_id").alias("to_trip_id"),
-        F.col("b.to_stop_id").alias("to_stop_id"),
+        F.col("to.trip_id").alias("to_trip_id"),
+        F.col("to.stop_id").alias("to_stop_id"),
         "seated",
     ).distinct()
 

@@ -72,6 +72,12 @@ KEYS = {
     "approx_headway_quantiles": ["stop_id", "service_id"],
     "feed_integrity_report": ["check"],
     "convert_feed": ["table_name"],
+    "raw_export_lines": ["file", "line_no"],
+    "convert_delivery": ["trip_id"],
+    "timetable_changes": ["trip_id"],
+    "shape_request_table": ["shape_id"],
+    "peak_vehicles": ["agency_id", "date"],
+    "earliest_arrivals": ["station"],
     "feed_rejects": [],
 }
 

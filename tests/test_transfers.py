@@ -109,3 +109,18 @@ def test_arrivals_and_connections(spark, request, which):
     assert got_arr == want_arr
     got_con = {tuple(r) for r in conv.transfer_connections.collect()}
     assert got_con == want_con
+
+
+def test_first_onward_trip_is_never_the_feeder_itself(spark):
+    """Made up: trip f stops at the station twice before trip b does."""
+    events = spark.createDataFrame(
+        [("f", 480, 1), ("f", 485, 2), ("b", 485, 1), ("c", 490, 1), ("a", 479, 1)], "trip_id string, arrival_min int, stop_sequence int"
+    ).selectExpr("*", "'s' stop_id", "'l' line_key", "'H' direction", "'0' day_type", "'0' service_id", "'7' station_id")
+    arrivals = spark.createDataFrame(
+        [("f", 480, 500), ("f", 486, 489), ("x", 480, 500), ("b", 485, 489), ("x", 485, 500)], "trip_id string, arrival_min int, until_min int"
+    ).selectExpr(
+        "*", "'r' file", "cast(arrival_min * 1000 + ascii(trip_id) as bigint) line_no", "'0' from_day", "'0' to_day", "'p' stop_id",
+        "1 stop_sequence", "'0' service_id", "7 to_station", "'l' to_line", "'H' to_dir", "false seated",
+    )
+    got = {(r.from_trip_id, r.line_no // 1000): r.to_trip_id for r in TR.transfer_connections(arrivals, events).collect()}
+    assert got == {("f", 480): "b", ("x", 480): "f", ("b", 485): "f", ("x", 485): "b"}
