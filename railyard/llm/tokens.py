@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -32,61 +33,59 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 LETTER = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f"
 CHUNK = re.compile(f" ?[{LETTER}]++(?![^{SPACE},.])| ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]")
 PLAIN = re.compile(f" ?[{LETTER}]+")
-# Ends a chunk of letters when many are encoded at once; no letters encode to its id.
-STOP = "0"
-
 CHUNKS_KEPT = 800_000
 LONGEST_KEPT = 60
-CHUNKS_AT_ONCE = 5_000
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 
 
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids."""
+    """Encodes texts to little-endian unsigned 32-bit ids.
+
+    Chunks of plain letters go to the merging step directly, spelled as the
+    steps before it would spell them; all others go through the whole
+    tokenizer.  The first ``CHUNKS_KEPT`` chunks are kept: common words come
+    early.
+    """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.stop = self.tokenizer.encode(STOP, add_special_tokens=False).ids
+        self.model = self.tokenizer.model
         special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(special) or r"(?!)")
+        self.spelling = {i: self._spelled(chr(i)) for i in range(0x250) if re.match(f"[{LETTER}]", chr(i))}
+        self.space = self._spelled(" a").removesuffix(self._spelled("a"))
         self.known: dict[str, bytes] = {}
 
-    def _each(self, chunks: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return {c: np.array(e.ids, "<u4").tobytes() for c, e in zip(chunks, found, strict=True)}
+    def _spelled(self, text: str) -> str:
+        normal = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    def _plain(self, chunk: str) -> bytes:
+        spelled = self.space + chunk[1:].translate(self.spelling) if chunk[0] == " " else chunk.translate(self.spelling)
+        return array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
 
-    def _together(self, chunks: list[str]) -> dict[str, bytes]:
-        joined = STOP.join([*chunks, ""])
-        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(ids == self.stop[0])
-        if len(self.stop) != 1 or len(ends) != len(chunks):
-            return self._each(chunks)
-        raw, starts = ids.tobytes(), [0, *(ends[:-1] + 1).tolist()]
-        return {c: raw[4 * a : 4 * b] for c, a, b in zip(chunks, starts, ends.tolist(), strict=True)}
+    def _encode_chunks(self, chunks: set[str]) -> dict[str, bytes]:
+        found = {c: self._plain(c) for c in chunks if PLAIN.fullmatch(c)}
+        others = [c for c in chunks if c not in found]
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        return found | {c: array("I", e.ids).tobytes() for c, e in zip(others, encoded, strict=True)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > CHUNKS_KEPT:
-            self.known = {}
-        known, out = self.known, []
         cut = [[t] if self.special.search(t) else CHUNK.findall(t) for t in texts]  # special tokens part texts in their own way
-        new = list({c for chunks in cut for c in chunks if c not in known})
-        plain = [c for c in new if PLAIN.fullmatch(c)]
-        other = list(set(new).difference(plain))
-        found: dict[str, bytes] = {}
-        for i in range(0, len(plain), CHUNKS_AT_ONCE):
-            found |= self._together(plain[i : i + CHUNKS_AT_ONCE])
-        for i in range(0, len(other), CHUNKS_AT_ONCE):
-            found |= self._each(other[i : i + CHUNKS_AT_ONCE])
-        long = {c: found.pop(c) for c in new if len(c) > LONGEST_KEPT}
-        known.update(found)
-        for chunks in cut:
-            out.append(b"".join([known[c] if c in known else long[c] for c in chunks] if long else [known[c] for c in chunks]))
-        return out
+        parts = [list(map(self.known.get, chunks)) for chunks in cut]
+        gaps = [[i for i, ids in enumerate(found) if ids is None] if None in found else [] for found in parts]
+        new = self._encode_chunks({chunks[i] for chunks, missing in zip(cut, gaps, strict=True) for i in missing})
+        for chunks, found, missing in zip(cut, parts, gaps, strict=True):
+            for i in missing:
+                found[i] = new[chunks[i]]
+        if len(self.known) < CHUNKS_KEPT:
+            self.known.update((c, ids) for c, ids in new.items() if len(c) <= LONGEST_KEPT)
+        return [b"".join(found) for found in parts]
 
 
 @cache
@@ -154,7 +153,7 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     when it is used.
     """
     table = spark.read.parquet(path)
-    sizes = table.groupBy("part").agg(F.sum("n_tokens").alias("n"))  # a row for each file
+    sizes = table.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.expr("coalesce(sum(n) over (order by part rows between unbounded preceding and 1 preceding), 0)")
     starts = sizes.select("part", before.alias("before"))
     return table.join(starts, "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
