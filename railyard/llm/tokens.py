@@ -156,7 +156,8 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
     sizes = table.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.expr("coalesce(sum(n) over (order by part rows between unbounded preceding and 1 preceding), 0)")
     starts = sizes.select("part", before.alias("before"))
-    return table.join(starts, "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
+    # A row for each file: broadcast, so that no ids are shuffled.
+    return table.join(F.broadcast(starts), "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"), "n_tokens", "ids")
 
 
 def checksummed(rows: DataFrame, ids: str = "ids") -> DataFrame:
