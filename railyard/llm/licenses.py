@@ -11,7 +11,8 @@ containment: the share of the notice's shingles that stand in the window and
 its surroundings.
 
 Notices longer than a window are looked up by each of their own windows and
-verified as a whole.  Null and one-word texts have no shingles and match
+verified as a whole.  Tags of the form ``SPDX-License-Identifier: MIT`` are read
+by an expression instead, since any identifier may follow.  Null and one-word texts have no shingles and match
 nothing.  Rows that repeat an id are searched one by one.
 """
 
@@ -21,26 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from railyard.llm.expressions import let, positions, words
+from railyard.llm.license_notices import NOTICES
 
 WINDOW = 12
 STEP = WINDOW // 2
 BANDS = 16
 MAX_NOTICES = 2_000
 
-# Notices as projects write them, by license identifier.
-NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Licensed under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-)
+TAG = "(?i)SPDX-License-Identifier:"
+LICENSE_ID = "[A-Za-z0-9](?:[A-Za-z0-9.+-]*[A-Za-z0-9+])?"
+EXPRESSION = rf"^[ \t(]*({LICENSE_ID}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{LICENSE_ID})*)"
 
 
 def _shingles(text: Column) -> Column:
@@ -78,12 +69,31 @@ def notice_table(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOT
     )
 
 
+def tagged_licenses(documents: DataFrame) -> DataFrame:
+    """``(doc_id, license, start, containment)`` of each license in SPDX tags.
+
+    "Only" and "or later" are not told apart, exceptions are left out.
+    """
+
+    def licenses(part: Column) -> Column:
+        named = F.regexp_replace(F.regexp_extract(part, EXPRESSION, 1), rf"[ \t)]+WITH[ \t(]+{LICENSE_ID}", "")
+        ids = F.filter(F.split(named, r"[ \t)]+(?:AND|OR)[ \t(]+"), lambda i: i != "")
+        return F.transform(ids, lambda i: F.regexp_replace(i, r"(?:-only|-or-later|\+)$", ""))
+
+    parts = documents.filter(F.col("text").rlike(TAG)).select("doc_id", F.split("text", TAG).alias("parts"))
+    sized = parts.select("doc_id", "parts", F.transform("parts", lambda p: F.size(words(p))).alias("sizes"))
+    before = lambda i: F.aggregate(F.slice("sizes", 1, i), F.lit(0), lambda total, n: total + n) + 3 * (i - 1)
+    tags = F.transform("parts", lambda p, i: F.struct(F.when(i > 0, before(i)).alias("start"), F.when(i > 0, licenses(p)).alias("licenses")))
+    each = sized.select("doc_id", F.explode(tags).alias("tag"))
+    return each.select("doc_id", F.explode("tag.licenses").alias("license"), "tag.start", F.lit(1.0).alias("containment"))
+
+
 def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, least: float = 0.95) -> DataFrame:
     """``documents(doc_id, text)`` -> ``(doc_id, license, containment, first_word)``.
 
     A row for each license whose notice a document contains to at least
     ``least``, with its best containment and the first word of the earliest
-    window that has it.
+    window, or of the tag, that has it.
     """
     spark = documents.sparkSession
     table = notice_table(spark, notices)
@@ -98,10 +108,14 @@ def find_licenses(documents: DataFrame, notices: tuple[tuple[str, str], ...] = N
     windows = documents.select("doc_id", F.explode(let(_shingles(F.col("text")), met)).alias("w")).select("doc_id", "w.*")
     by_band = table.select("notice", "license", "shingles", F.explode("bands").alias("band"))
     pairs = windows.select("doc_id", "start", "around", F.explode("bands").alias("band")).join(F.broadcast(by_band), "band")
-    containment = F.size(F.array_intersect("shingles", "around")) / F.size("shingles")
+    size = F.size("shingles")
+    skipped = F.greatest(F.col("start") - size, F.lit(0)) - F.greatest(F.col("start") - longest, F.lit(0))
+    near = F.slice("around", skipped + 1, WINDOW + 2 * size)  # as far as this notice reaches
+    containment = F.size(F.array_intersect("shingles", near)) / size
     return (
         pairs.select("doc_id", "license", "start", containment.alias("containment"))
         .filter(F.col("containment") >= least)
+        .unionByName(tagged_licenses(documents))
         .groupBy("doc_id", "license")
         .agg(F.max("containment").alias("containment"), F.min("start").cast("long").alias("first_word"))
     )
