@@ -7,9 +7,9 @@ but the one with the largest id.
 
 Only hashes of the keys are shuffled, never lines.  They are dealt out by range
 over (key, shard of the document), so a line that a third of all documents hold
-is spread over many tasks; inside a partition they are sorted by document and
-position, and the first line of each document is read off in that order.  The
-result is a sparse bitmap per document, with one 64-bit word for each 64 lines
+is spread over many tasks, and written in that order.  A window over each key
+and shard, which shuffles them by hash and sorts them by document and position,
+finds the first line of each document.  The result is a sparse bitmap per document, with one 64-bit word for each 64 lines
 in which something goes.
 
 Null and empty texts are one empty line.  Rows without a document id keep all
