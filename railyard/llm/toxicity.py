@@ -4,8 +4,8 @@
    of their id, are the examples.
 2. Terms are words and the first four letters of words.  Those that are
    ``LEAST_LIFT`` times as common under one label, and beyond chance (likelihood
-   ratio), make up the vocabulary, ``MAX_TERMS`` at most.  Copies of a text
-   count once here, and a term must stand in ``LEAST_SUPPORT`` of the examples.
+   ratio), make up the vocabulary, however rare they are.  Copies of a text
+   count once here.
 3. All documents are counted over the vocabulary, and all of them give the
    inverse document frequencies.
 4. Each document looks up the ``k`` examples with the highest TF-IDF cosine in
@@ -37,10 +37,8 @@ from railyard.session import Scratch
 WORDS = re.compile(r"[^\W\d_]+")
 STEM = 4
 MAX_EXAMPLES = 4_000
-MAX_TERMS = 1_000
 LEAST_RATIO = 12.0
 LEAST_LIFT = 3.0
-LEAST_SUPPORT = 0.01
 BLOCK = 64
 NEIGHBOURS = 15
 TEMPER = 0.2
@@ -91,10 +89,9 @@ def choose_terms(texts: DataFrame) -> list[str]:
 
     ratio = 2 * (part(F.col("clean"), totals.clean) + part(F.col("toxic"), totals.toxic))
     lift = ((F.col("toxic") + 0.5) / totals.toxic) / ((F.col("clean") + 0.5) / totals.clean)
-    supported = lambda label: F.col(label) >= LEAST_SUPPORT * totals[label]
-    apart = ((lift >= LEAST_LIFT) & supported("toxic")) | ((lift <= 1 / LEAST_LIFT) & supported("clean"))
+    apart = (lift >= LEAST_LIFT) | (lift <= 1 / LEAST_LIFT)
     best = counts.filter(apart).select("term", ratio.alias("ratio")).filter(F.col("ratio") >= LEAST_RATIO)
-    return [r.term for r in best.orderBy(F.desc("ratio"), "term").limit(MAX_TERMS).collect()]
+    return [r.term for r in best.orderBy(F.desc("ratio"), "term").collect()]  # terms of 2 * MAX_EXAMPLES texts at most
 
 
 def count_terms(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
@@ -122,7 +119,11 @@ def count_terms(documents: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 
 class ExampleIndex:
-    """Examples by TF-IDF, in blocks, with the largest weight of each term in each block."""
+    """Examples by TF-IDF, in blocks, with the largest weight of each term in each block.
+
+    ``rows`` has the weights of a term in a block, for terms that occur there;
+    ``place`` tells which row that is, the first one being zero.
+    """
 
     def __init__(self, examples: list[tuple[list[int], list[int], int]], idf: np.ndarray, stands_for: dict[int, float]):
         self.idf = idf
@@ -135,10 +136,21 @@ class ExampleIndex:
         self.rate = float(everyone @ np.array([label for _, _, label in examples], "f8") / everyone.sum()) if examples else 0.0
         self.bare_rate = float((votes(bare) @ np.array(bare, "f8") + TEMPER * self.rate) / (votes(bare).sum() + TEMPER))
         blocks = -(-len(kept) // BLOCK)
-        self.weights = np.zeros((len(idf), blocks * BLOCK), "f4")
-        for i, (_, _, terms, counts) in enumerate(kept):
-            self.weights[list(terms), i] = self._weigh(terms, counts)
-        self.maxima = self.weights.reshape(len(idf), blocks, BLOCK).max(axis=2)
+        example = np.repeat(np.arange(len(kept)), [len(terms) for _, _, terms, _ in kept])
+        term = np.array([t for _, _, terms, _ in kept for t in terms], "i8")
+        used, row = np.unique(term * blocks + example // BLOCK, return_inverse=True)
+        self.rows = np.zeros((len(used) + 1, BLOCK), "f4")
+        if kept:
+            self.rows[row + 1, example % BLOCK] = np.concatenate([self._weigh(terms, counts) for _, _, terms, counts in kept])
+        self.place = np.zeros(len(idf) * blocks, "i4")
+        self.place[used] = np.arange(1, len(used) + 1)
+        self.place = self.place.reshape(len(idf), blocks)
+        self.maxima = self.rows.max(axis=1)[self.place]
+
+    @property
+    def weights(self) -> np.ndarray:
+        """The whole matrix, a row for each term and a column for each example."""
+        return self.rows[self.place].reshape(len(self.idf), -1)
 
     def _weigh(self, terms, counts) -> np.ndarray:
         weights = (1 + np.log(np.asarray(counts, "f8"))) * self.idf[list(terms)]
@@ -153,7 +165,7 @@ class ExampleIndex:
             if bounds[block] <= 0 or (len(scores) == k and bounds[block] * 1.00001 < scores[-1]):
                 break
             first = block * BLOCK
-            found = query @ self.weights[terms, first : first + BLOCK]
+            found = query @ self.rows[self.place[terms, block]]
             best = np.concatenate([best, first + np.arange(BLOCK)[found > 0]])
             scores = np.concatenate([scores, found[found > 0]])
             order = np.lexsort([best, -scores])[:k]
@@ -183,7 +195,7 @@ def toxicity(documents: DataFrame, labels: DataFrame, learn: Column | None = Non
     vocabulary = choose_terms(texts)
 
     counted = scratch.write(count_terms(documents, vocabulary), "counted")
-    frequencies = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")).collect()  # MAX_TERMS rows
+    frequencies = counted.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n")).collect()  # a row for each term of the vocabulary
     found_in = np.ones(len(vocabulary))
     for row in frequencies:
         found_in[row.term] = row.n

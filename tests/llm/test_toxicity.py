@@ -47,6 +47,15 @@ def test_without_labels_or_documents(spark):
     assert T.drop_toxic(docs.limit(0), none).count() == 0
 
 
+def test_rare_terms_count_however_many_there_are(spark):
+    """Each of 1,200 words stands in 15 of 2,000 toxic texts and in no clean one."""
+    letters = lambda i: "".join(chr(97 + i // 26**k % 26) for k in range(3))
+    words = [f"{letters(i)}grumbl" for i in range(1_200)]
+    toxic = [" ".join(words[(i * 9 + k) % 1_200] for k in range(9)) for i in range(2_000)]
+    rows = [(1, text) for text in toxic] + [(0, f"plain {letters(i)}") for i in range(2_000)]
+    assert set(T.choose_terms(spark.createDataFrame(rows, "label int, text string"))) >= set(words)
+
+
 def test_index_finds_the_exact_neighbours():
     rng = np.random.default_rng(14)
     rows = [(sorted(rng.choice(40, rng.integers(1, 8), replace=False).tolist()), int(rng.integers(2))) for _ in range(1_000)]
