@@ -10,7 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from railyard.llm import decontamination, licenses, line_dedup, near_documents, near_vectors, packing, secrets, tokens, toxicity, url_filter
+from railyard.llm import (
+    alignment,
+    decontamination,
+    licenses,
+    line_dedup,
+    near_documents,
+    near_vectors,
+    packing,
+    secrets,
+    tokens,
+    top_scores,
+    toxicity,
+    url_filter,
+    whitening,
+)
+from railyard.llm.expressions import whole_numbers
 from railyard.session import Scratch
 
 
@@ -102,3 +117,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(
         "doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "neighbours", "nearest"
     )
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading components of every embedding, scaled to equal variance."""
+    found = whitening.whiten(whole_numbers(_table(spark, folder, "embeddings"), 1024, 100_000))
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links between them are."""
+    names = "byte_bpe_50k.json", "piece_bpe_32k.model"
+    return alignment.align_documents(_table(spark, folder, "documents"), *map(tokens.default_tokenizer, names))
+
+
+def highest_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products of every twentieth embedding with all others."""
+    return top_scores.top_scores(whole_numbers(_table(spark, folder, "embeddings"), 64), F.col("vec_id") % 20 == 0)
