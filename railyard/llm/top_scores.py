@@ -6,13 +6,14 @@ vectors are dealt into blocks of bounded size, and a task takes one part of one
 pair of blocks.  Scores are never written out in full; three phases find the
 entries that matter:
 
-1. The tasks return the best entries of their list and the lowest score there.
-   Added up by vector, they give each query k scores that are reached for certain.
-2. Whatever can still matter exceeds an equal share of the k-th of them in one
-   part at least.  With this cutoff the tasks return all entries that suffice,
-   which bound the score of every vector from both sides.
-3. Vectors whose upper bound reaches the k-th lower bound are scored in full.
-
+1. The tasks return the best entries of their list.  The best of these are scored
+   in full, which gives each query k scores that are reached for certain.
+2. An equal share of the k-th of them is the cutoff: whatever can still matter
+   reaches it in one part at least.  The tasks return all such entries.
+3. The vectors of these entries are scored in full.
+
+The entries returned for a query grow more slowly than the number of vectors,
+about with its square root where vectors point in all directions.
 Equal vectors are one vector until the end, with its ``k + 1`` smallest ids: no
 more of them can be in a result.
 """
@@ -32,17 +33,17 @@ from railyard.session import Scratch
 QUERY_BLOCK = 2_048
 VECTOR_BLOCK = 8_192
 PARTS = 2
+LISTED = 10  # times k: best entries of each list that are scored in full
 SCORES_AT_ONCE = 2_000_000
 BROADCAST_QUERIES = 10_000
 ENTRY = "query long, part int, point long, score long"
 
 
-def _cells(queries: DataFrame, points: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]], keep_lowest: bool) -> DataFrame:
+def _cells(queries: DataFrame, points: DataFrame, find: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Applies ``find`` to the scores of each part of each pair of blocks; see ``ENTRY``.
 
-    ``queries`` has a cutoff for each part.  ``find(scores, cutoffs)`` returns
-    the rows and columns to keep.  ``keep_lowest`` adds each query's lowest score
-    with a null point.
+    ``queries`` has a ``cutoff`` for each query.  ``find(scores, cutoffs)``
+    returns the rows and columns to keep.
     """
     query_blocks, point_blocks = (max(-(-rows.count() // size), 1) for rows, size in ((queries, QUERY_BLOCK), (points, VECTOR_BLOCK)))
     numbers = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
@@ -51,7 +52,7 @@ def _cells(queries: DataFrame, points: DataFrame, find: Callable[..., tuple[np.n
     block = lambda key, n: F.pmod(F.xxhash64(key), F.lit(n)).cast("int")
     keys = ["part", "query_block", "point_block"]
     left = queries.select("*", block("query", query_blocks).alias("query_block"), numbers(PARTS).alias("part")).select(
-        "part", "query_block", numbers(point_blocks).alias("point_block"), "query", cut, F.get("cutoffs", "part").alias("cutoff")
+        "part", "query_block", numbers(point_blocks).alias("point_block"), "query", cut, "cutoff"
     )
     right = points.select("*", block("point", point_blocks).alias("point_block"), numbers(PARTS).alias("part")).select(
         "part", numbers(query_blocks).alias("query_block"), "point_block", "point", cut
@@ -61,28 +62,22 @@ def _cells(queries: DataFrame, points: DataFrame, find: Callable[..., tuple[np.n
         query, point, cutoffs = left["query"].to_numpy(), right["point"].to_numpy(), left["cutoff"].to_numpy()
         own, other = matrix(left["vector"]), matrix(right["vector"]).T
         found = [(query[:0], point[:0], query[:0])]
-        lowest = np.zeros(len(query), "i8")
         at_once = max(SCORES_AT_ONCE // max(len(point), 1), 1)
         for start in range(0, len(query) if len(point) else 0, at_once):
             scores = own[start : start + at_once] @ other
             rows, columns = find(scores, cutoffs[start : start + at_once])
-            lowest[start : start + at_once] = scores.min(axis=1)
             found.append((query[start + rows], point[columns], scores[rows, columns].astype("i8")))
         ids, points, scores = (np.concatenate(c) for c in zip(*found, strict=True))
-        table = pa.table({"query": ids, "part": np.full(len(ids), key[0].as_py(), "i4"), "point": points, "score": scores})
-        if keep_lowest and len(point):
-            nothing = pa.nulls(len(query), pa.int64())
-            table = pa.concat_tables([table, pa.table({"query": query, "part": np.full(len(query), key[0].as_py(), "i4"), "point": nothing, "score": lowest})])
-        return table
+        return pa.table({"query": ids, "part": np.full(len(ids), key[0].as_py(), "i4"), "point": points, "score": scores})
 
     return left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(score, ENTRY)
 
 
-def _kth(rows: DataFrame, score: str, k: int) -> DataFrame:
-    """``(query, kth)``: the k-th highest score of each query, 0 if there are fewer."""
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc(score)))
-    best = rows.select("query", score, rank.alias("rank")).filter(F.col("rank") <= k)
-    return best.groupBy("query").agg(F.when(F.count(F.lit(1)) == k, F.min(score)).otherwise(0).alias("kth"))
+def _scored(pairs: DataFrame, queries: DataFrame, points: DataFrame) -> DataFrame:
+    """``pairs(query, point)`` with ``score``, the whole inner product."""
+    product = F.aggregate(F.zip_with("vector", "other", lambda a, b: a.cast("long") * b), F.lit(0).cast("long"), lambda s, x: s + x)
+    vectors = pairs.join(points.select("point", F.col("vector").alias("other")), "point").join(queries.select("query", "vector"), "query")
+    return vectors.select("query", "point", product.alias("score"))
 
 
 def top_scores(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -108,32 +103,23 @@ def top_scores(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         columns = np.argpartition(scores, scores.shape[1] - n, axis=1)[:, -n:]
         return np.repeat(np.arange(len(scores)), n), columns.ravel()
 
-    # Phase 1.  Scores count from the lowest of their list, so a missing entry adds nothing.
-    nothing = F.array_repeat(F.lit(0).cast("long"), PARTS)
-    lists = scratch.write(_cells(queries.withColumn("cutoffs", nothing), points, best, True), "lists")
-    lowest = scratch.write(lists.filter("point is null").groupBy("query", "part").agg(F.min("score").alias("lowest")), "lowest")
-    above = F.sum(F.col("score") - F.col("lowest")).alias("above")
-    reached = _kth(lists.filter("point is not null").join(lowest, ["query", "part"]).groupBy("query", "point").agg(above), "above", k + 1)
-    share = F.ceil(F.col("kth") / PARTS).alias("share")
-    floors = F.transform(F.array_sort(F.collect_list(F.struct("part", "lowest"))), lambda s: s["lowest"]).alias("floors")
-    shares = reached.select("query", share).join(lowest.groupBy("query").agg(floors), "query")
-    cutoffs = F.transform("floors", lambda lowest: lowest + F.col("share"))
-    limited = scratch.write(queries.join(shares, "query").withColumn("cutoffs", cutoffs), "cutoffs")
-
-    # Phase 2.
-    enough = scratch.write(_cells(limited, points, lambda scores, cutoffs: np.nonzero(scores >= cutoffs[:, None]), False), "enough")
-    seen = enough.join(lowest, ["query", "part"]).groupBy("query", "point").agg(above, F.count(F.lit(1)).alias("parts"))
-    possible = F.col("above") + (PARTS - F.col("parts")) * F.col("share")
-    bounded = scratch.write(seen.join(shares.select("query", "share"), "query").select("query", "point", "above", possible.alias("possible")), "bounds")
-    left = bounded.join(_kth(bounded, "above", k + 1), "query").filter("possible >= kth").select("query", "point")
+    # Phase 1.
+    lists = scratch.write(_cells(queries.withColumn("cutoff", F.lit(0).cast("long")), points, best), "lists")
+    place = F.row_number().over(Window.partitionBy("query", "part").orderBy(F.desc("score")))
+    listed = lists.withColumn("place", place).filter(F.col("place") <= LISTED * (k + 1)).select("query", "point").distinct()
+    place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    certain = _scored(listed, queries, points).withColumn("place", place).filter(F.col("place") == k + 1).select("query", F.col("score").alias("certain"))
+
+    # Phase 2.  A query with fewer than k others takes all.
+    cutoff = F.coalesce(F.floor(F.col("certain") / PARTS), F.lit(-(2**62))).alias("cutoff")
+    limited = scratch.write(queries.join(certain, "query", "left").select("query", "vector", cutoff), "cutoffs")
+    enough = _cells(limited, points, lambda scores, cutoffs: np.nonzero(scores >= cutoffs[:, None]))
+    enough = scratch.write(enough.select("query", "point").distinct(), "enough")
 
     # Phase 3.
-    product = F.aggregate(F.zip_with("vector", "other", lambda a, b: a.cast("long") * b), F.lit(0).cast("long"), lambda s, x: s + x)
-    scored = (
-        left.join(points.select("point", "rows", F.col("vector").alias("other")), "point")
-        .join(queries.select("query", "vector"), "query")
-        .select("query", product.alias("score"), F.explode("rows").alias("found"))
-    )
+    place = F.rank().over(Window.partitionBy("query").orderBy(F.desc("score")))
+    reached = scratch.write(_scored(enough, queries, points).withColumn("place", place).filter(F.col("place") <= k + 1), "reached")
+    scored = reached.join(points.select("point", "rows"), "point").select("query", "score", F.explode("rows").alias("found"))
     order = Window.partitionBy("query").orderBy(F.desc("score"), F.asc_nulls_last("found.vec_id"), "found.row")
     placed = scored.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= k + 1)
     results = placed.groupBy("query").agg(F.array_sort(F.collect_list(F.struct("place", "score", "found"))).alias("results"))
