@@ -5,28 +5,32 @@
 delivery holds ``raw_export_files`` instead.
 
 Jobs that build a table of the feed write it as Parquet and return it as read
-from the written files; ``export_feed`` and ``convert_feed`` return a report of
-what they wrote.  They take the folder to write to, which defaults to one below
-the session's shared folder, and replace what an earlier run left there.  All
-other jobs return a lazy DataFrame.
+from the written files.  They take the folder to write to, which defaults to one
+for this state of the export below the session's shared folder.  Each run adds a
+version (see ``PublishedTables``), so earlier results stay readable.
+``assign_blocks`` and ``apply_shapes`` update the present trips table in their
+own columns.  ``export_feed`` and ``convert_feed`` replace an earlier feed and
+return a report of what they wrote.  All other jobs return a lazy DataFrame.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from railyard.operators.published import PublishedTables, with_new_values
 from railyard.plans import delivery as D
 from railyard.plans import operations as O
 from railyard.plans import shapes as SH
 from railyard.plans.feed import DEFAULT_AS_OF, DEFAULT_SINCE, Conversion
 from railyard.plans.transfers import ARRIVAL_COLUMNS
-from railyard.session import checkpoint_dir
+from railyard.session import Scratch, checkpoint_dir
 from railyard.sources import export_files as X
 from railyard.sources import line_files as L
-from railyard.sources.raw_files import delivered_lines
-from railyard.sources.tables import load_export, read_table
+from railyard.sources.raw_files import delivered_lines, read_export_folder
+from railyard.sources.tables import fingerprint, has_table, load_export, read_table
 
 PLANNER_ENDPOINT = "http://planner.example/XML_TRIP_REQUEST2"
 # Details of the operator that a delivery is converted for.
@@ -56,11 +60,9 @@ def _shared(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}"
 
 
-def _write(df: DataFrame, name: str, path: str | None) -> DataFrame:
-    """Write a table below ``path``, replacing an earlier one, and return it as written."""
-    target = f"{path or _shared(df.sparkSession, 'tables')}/{name}"
-    df.write.mode("overwrite").parquet(target)
-    return df.sparkSession.read.schema(df.schema).parquet(target)
+def _tables(spark: SparkSession, root: str, path: str | None) -> PublishedTables:
+    """The tables written for an export."""
+    return PublishedTables(spark, path or _shared(spark, f"tables-{fingerprint(spark, root)}"))
 
 
 # ------------------------------------------------------------------ sources
@@ -125,7 +127,7 @@ def stop_coordinates(spark, root):
 
 
 def build_stops(spark, root, path: str | None = None):
-    return _write(conversion(spark, root).stops, "stops", path)
+    return _tables(spark, root, path).write(conversion(spark, root).stops, "stops")
 
 
 def flagged_stops(spark, root):
@@ -150,7 +152,7 @@ def service_days(spark, root):
 
 
 def build_calendar(spark, root, path: str | None = None):
-    return _write(conversion(spark, root).calendar, "calendar", path)
+    return _tables(spark, root, path).write(conversion(spark, root).calendar, "calendar")
 
 
 def holiday_dates(spark, root):
@@ -162,7 +164,7 @@ def holiday_exceptions(spark, root):
 
 
 def build_calendar_dates(spark, root, path: str | None = None):
-    return _write(conversion(spark, root).calendar_dates, "calendar_dates", path)
+    return _tables(spark, root, path).write(conversion(spark, root).calendar_dates, "calendar_dates")
 
 
 def used_services(spark, root):
@@ -183,11 +185,11 @@ def trip_service_dates(spark, root):
 
 # ---------------------------------------------------------------- timetable
 def build_routes(spark, root, path: str | None = None):
-    return _write(conversion(spark, root).routes, "routes", path)
+    return _tables(spark, root, path).write(conversion(spark, root).routes, "routes")
 
 
 def build_trips(spark, root, path: str | None = None):
-    return _write(conversion(spark, root).trips, "trips", path)
+    return _tables(spark, root, path).write(conversion(spark, root).trips, "trips")
 
 
 def stop_events(spark, root):
@@ -195,7 +197,7 @@ def stop_events(spark, root):
 
 
 def build_stop_times(spark, root, path: str | None = None):
-    return _write(conversion(spark, root).stop_times, "stop_times", path)
+    return _tables(spark, root, path).write(conversion(spark, root).stop_times, "stop_times")
 
 
 def trip_sequences(spark, root):
@@ -232,14 +234,16 @@ def transfer_connections(spark, root):
 
 
 def build_transfers(spark, root, path: str | None = None):
-    return _write(shared(spark, root).transfers, "transfers", path)
+    return _tables(spark, root, path).write(shared(spark, root).transfers, "transfers")
 
 
 def assign_blocks(spark, root, path: str | None = None):
-    """Block of every linked trip; the trips table is written with the block ids."""
-    conv = shared(spark, root)
-    trips = _write(conv.trips_with_blocks, "trips", path)
-    return trips.filter("block_id is not null").select("trip_id", "block_id")
+    """Block of every linked trip; the trips table is updated with the block ids."""
+    conv, tables = shared(spark, root), _tables(spark, root, path)
+    blocks = tables.write(conv.blocks.select("trip_id", "block_id"), "blocks")
+    trips = tables.read("trips") or conv.trips
+    tables.write(with_new_values(trips, blocks, "trip_id", ["block_id"]), "trips")
+    return blocks
 
 
 def block_sizes(spark, root):
@@ -261,14 +265,14 @@ def shape_requests(spark, root):
 
 def shape_request_table(spark, root, path: str | None = None, endpoint: str = PLANNER_ENDPOINT, stop_prefix: str = ""):
     requests = shared(spark, root).shape_requests()
-    return _write(SH.request_table(requests, endpoint, stop_prefix), "shape_requests", path)
+    return _tables(spark, root, path).write(SH.request_table(requests, endpoint, stop_prefix), "shape_requests")
 
 
 def shape_points(spark, root, path: str | None = None):
     """The shapes table; documents that cannot be read are written to ``malformed_responses``."""
     conv = conversion(spark, root)
-    _write(SH.malformed_responses(conv.tables.planner_responses), "malformed_responses", path)
-    return _write(conv.shapes, "shapes", path)
+    _tables(spark, root, path).write(SH.malformed_responses(conv.tables.planner_responses), "malformed_responses")
+    return _tables(spark, root, path).write(conv.shapes, "shapes")
 
 
 def shape_headsigns(spark, root):
@@ -276,7 +280,14 @@ def shape_headsigns(spark, root):
 
 
 def apply_shapes(spark, root, path: str | None = None):
-    return _write(shared(spark, root).apply_shapes(), "trips", path)
+    """Updates the trips table with shape ids and planner headsigns.
+
+    Returns the trips without block ids, whether or not the table has them.
+    """
+    conv, tables = shared(spark, root), _tables(spark, root, path)
+    trips = tables.read("trips") or conv.trips
+    updated = tables.write(with_new_values(trips, conv.apply_shapes(), "trip_id", ["shape_id", "trip_headsign"]), "trips")
+    return updated.withColumn("block_id", F.lit(None).cast("string"))
 
 
 # ---------------------------------------------------------------- analytics
@@ -334,12 +345,21 @@ def feed_rejects(spark, root):
 
 # --------------------------------------------------------------- deliveries
 def _delivered(spark, root):
-    return delivered_lines(read_table(spark, root, "raw_export_files"))
+    """The lines of a delivery: a table of byte files, or else a folder of the files themselves."""
+    if has_table(spark, root, "raw_export_files"):
+        return delivered_lines(read_table(spark, root, "raw_export_files"))
+    return read_export_folder(spark, root)
 
 
 def raw_export_lines(spark, root, path: str | None = None):
-    """The lines of every delivered file, written as one table with the name of the line table they belong to."""
-    return _write(_delivered(spark, root), "delivered_lines", path)
+    """The lines of every delivered file, written as the tables ``export_lines`` and ``line_file_lines``."""
+    tables, scratch = _tables(spark, root, path), Scratch(spark, "delivered")
+    lines = scratch.write(_delivered(spark, root), "lines")
+    names = "export_lines", "line_file_lines"
+    written = [tables.write(lines.filter(F.col("source_table") == name).drop("source_table"), name) for name in names]
+    scratch.drop("lines")
+    first, second = (t.select(F.lit(name).alias("source_table"), "*") for name, t in zip(names, written, strict=True))
+    return first.unionByName(second)
 
 
 def convert_delivery(spark, root, path: str | None = None, agency_details: dict[str, str] = AGENCY_DETAILS):
@@ -356,7 +376,7 @@ def timetable_changes(spark, root):
 # --------------------------------------------------------------- operations
 def peak_vehicles(spark, root):
     conv = conversion(spark, root)
-    return O.peak_vehicles(conv.trip_table, conv.running_dates)
+    return O.peak_vehicles(conv.trip_table, conv.catalog, conv.running_dates)
 
 
 def earliest_arrivals(spark, root, start: str = "1000001", date: dt.date = dt.date(2026, 6, 2), minute: int = 8 * 60):

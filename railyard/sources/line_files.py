@@ -248,6 +248,11 @@ def timing_patterns(lines: DataFrame) -> DataFrame:
     )
 
 
+# What follows the timing pattern of a trip: a vehicle type of one or two capitals or digits after one blank at most,
+# then a restriction of a letter and one or two letters or digits.  Both may be missing; a blank ends them.
+TRIP_MARKS = "^ ?([A-Z0-9]{0,2}) *((?:[A-Za-z][A-Za-z0-9]{1,2})?) "
+
+
 def _trip_fields(text: Column) -> Column:
     """The fields of an FA record, NULL if its layout is not met.
 
@@ -259,7 +264,7 @@ def _trip_fields(text: Column) -> Column:
 
     def fields(start: int) -> Column:
         rest = at(start + 10, REST)
-        timed = _digits(at(start, 4), 4) & _digits(at(start + 5, 5), 5) & rest.rlike("[0-9]{3}")
+        timed = _digits(at(start, 4), 4) & _digits(at(start + 5, 5), 5) & rest.rlike("[0-9]{3}") & rest.rlike(TRIP_MARKS)
         return F.when(
             head & timed,
             F.struct(
@@ -279,13 +284,9 @@ def trip_records(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     """Decoded FA records (only those matching the layout)."""
     others = [c for c in lines.columns if c != "text"]
     fa = lines.filter(F.col("text").startswith("FA")).withColumn("__fa", _trip_fields(F.col("text"))).filter("__fa is not null")
-    # The vehicle type stands in the first columns after the pattern; what follows is told apart by its form.
-    parts = F.filter(F.split(F.regexp_replace("__fa.rest", '".*$', ""), " +"), lambda p: p != "")
-    fa = fa.withColumn("__parts", parts).withColumn("__vehicle", F.trim(F.substring("__fa.rest", 1, 2)) != "")
-    fa = fa.withColumn("__after", F.when(F.col("__vehicle"), F.slice("__parts", 2, F.size("__parts"))).otherwise(F.col("__parts")))
-    restricted = F.coalesce(F.get("__after", F.lit(0)).rlike("^[A-Za-z][A-Za-z0-9]{1,2}$"), F.lit(False))
-    fa = fa.withColumn("__restricted", restricted)
-    fa = fa.withColumn("__train", F.when(F.col("__restricted"), F.slice("__after", 2, F.size("__after"))).otherwise(F.col("__after")))
+    marks = lambda n: empty_to_null(F.regexp_extract("__fa.rest", TRIP_MARKS, n))
+    after = F.regexp_replace(F.regexp_replace("__fa.rest", TRIP_MARKS, ""), '".*$', "")
+    fa = fa.withColumn("__train", F.filter(F.split(after, " +"), lambda p: p != ""))
     part = lambda i: F.coalesce(F.get("__train", F.lit(i)), F.lit(""))
     letters = lambda i: part(i).rlike("^[A-Z]+$")
     train_type = F.when((F.length(part(1)) == 1) & letters(1) & letters(2), part(2)).when(letters(1), part(1))
@@ -293,8 +294,8 @@ def trip_records(lines: DataFrame, keep_text: bool = False) -> DataFrame:
     return fa.select(
         *others,
         *[F.col("__fa")[c].alias(c) for c in ("direction", "day_type", "trip_key", "start_min", "pattern_id")],
-        F.when(F.col("__vehicle"), F.get("__parts", F.lit(0))).alias("vehicle_type"),
-        F.when(F.col("__restricted"), F.get("__after", F.lit(0))).alias("restriction"),
+        marks(1).alias("vehicle_type"),
+        marks(2).alias("restriction"),
         train.alias("train"),
         empty_to_null(F.regexp_extract("__fa.rest", '[0-9]{3}(".*")', 1)).alias("notice"),
         *([F.col("text")] if keep_text else []),

@@ -12,6 +12,7 @@ An export folder holds four tables (one parquet dataset each):
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
+def has_table(spark: SparkSession, root: str, name: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}.parquet")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def fingerprint(spark: SparkSession, root: str) -> str:
+    """Tells apart folders and states of a folder, by the names, sizes and times of its files."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(path, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()[:16]
+
+
 @dataclass(frozen=True)
 class ExportTables:
     """The raw tables of one export, with text normalised.

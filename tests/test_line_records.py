@@ -38,6 +38,14 @@ def test_trip_record_fields(spark):
     assert r.restriction is None and r.train is None and r.notice is None
 
 
+def test_vehicle_type_and_restriction_are_told_apart(spark):
+    # Made up: what follows the timing pattern, with the vehicle type and restriction in it.
+    marks = {" aB ": (None, "aB"), "BUaB ": ("BU", "aB"), "T A06 ": ("T", "A06"), " A06 ": (None, "A06"), "T   ": ("T", None), "  Sa1 ": (None, "Sa1"), "    ": (None, None)}
+    df = lines_df(spark, [f"FAH000010000000000800100001{m}   01220422922955128000" for m in marks] + ["FAH000010000000000800100001ABCDEF01220422922955128000"])
+    rows = {r.line_no: (r.vehicle_type, r.restriction) for r in L.trip_records(df).collect()}
+    assert rows == dict(enumerate(marks.values(), 1))
+
+
 def test_trip_record_with_all_fields(spark):
     texts = [
         "FAH276570000000001932100001R1    A06   92926  N  IRE     03604106334965132000",

@@ -36,10 +36,21 @@ def test_peak_vehicles(spark, small_dir):
             for minute in range(rows[0].departure_min, rows[-1].arrival_min):
                 under_way[rows[0].line_key[:2], date + dt.timedelta(minute // 1440)][minute % 1440] += 1
     want = {k: (max(n), n.index(max(n))) for k, n in under_way.items() if k[1] < dt.date(2026, 2, 1)}
-    got = {(r.agency_id, r.date): (r.n_vehicles, r.peak_minute) for r in O.peak_vehicles(conv.trip_table, conv.running_dates).collect()}
+    got = {(r.agency_id, r.date): (r.n_vehicles, r.peak_minute) for r in O.peak_vehicles(conv.trip_table, conv.catalog, conv.running_dates).collect()}
     assert len(want) > 20 and {k: v for k, v in got.items() if k[1] < dt.date(2026, 2, 1)} == want
 
 
+def test_agency_of_peak_vehicles_comes_from_the_catalog(spark):
+    # Made up: an operator code of a letter and a blank, which the line key writes as an underscore.
+    trips = spark.createDataFrame(
+        [("lin/A_001_.j26", "A_001_", "0", [(True, 480, 480), (True, 490, 490)])],
+        "file string, line_key string, service_id string, calls array<struct<keep boolean, time_min int, departure_min int>>",
+    )
+    catalog = spark.createDataFrame([("lin/A_001_.j26", "A "), ("lin/B_001_.j26", "B ")], "file string, agency_id string")
+    running = spark.createDataFrame([("0", dt.date(2026, 6, 2))], "service_id string, service_date date")
+    assert [tuple(r) for r in O.peak_vehicles(trips, catalog, running).collect()] == [("A ", dt.date(2026, 6, 2), 1, 480)]
+
+
 def test_earliest_arrivals(spark, small_dir):
     conv = Conversion(load_export(spark, small_dir))
     date = dt.date(2026, 6, 2)

@@ -3,7 +3,12 @@
 from __future__ import annotations
 
 import os
+import random
 
+import pytest
+
+from railyard import jobs
+from railyard.operators.published import PublishedTables
 from railyard.sources.raw_files import delivered_lines, read_export_folder, user_route_types
 
 # Made-up file contents with characters outside ASCII.
@@ -41,6 +46,47 @@ def test_pieces_may_be_cut_anywhere(spark):
         assert got == sorted(want)
 
 
+@pytest.mark.parametrize("size", [1, 7, 64, 1 << 20])
+def test_folder_read_by_ranges_of_bytes(spark, scratch_dir, size):
+    # Made up: names with odd characters, both line ends, lone CRs, files with and without an end after the last line.
+    rng = random.Random(size)
+    lines = [rng.choice(["", "a", "\xe4\xdf", "x\ry", "long " * 9]) for _ in range(60)]
+    whole = {"lin/a b%+1.j26": "\r\n".join(lines), "tgtyp": "\n".join(lines) + "\n", "lin/lnrlit": "one\r", "ends": "\n\n", "empty": ""}
+    want = []
+    os.makedirs(os.path.join(scratch_dir, "lin"))
+    for file, text in whole.items():
+        encoding = "cp850" if is_line_file_name(file) else "cp1252"
+        with open(os.path.join(scratch_dir, file), "wb") as f:
+            f.write(text.encode(encoding))
+        *ended, rest = text.split("\n")
+        want += [(file, n, t) for n, t in enumerate([t.removesuffix("\r") for t in ended] + ([rest] if rest else []), 1)]
+    settings = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        got = read_export_folder(spark, scratch_dir).select("file", "line_no", "text").collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
+def is_line_file_name(file: str) -> bool:
+    return "/" in file and file != "lin/lnrlit"
+
+
+def test_delivery_as_folder_is_written_as_two_tables(spark, scratch_dir):
+    os.makedirs(os.path.join(scratch_dir, "from", "lin"))
+    for file, content in {"bzw": b"tbl;A\nrec;1\n", "lin/1.j26": b"FW000H\r\n"}.items():
+        with open(os.path.join(scratch_dir, "from", file), "wb") as f:
+            f.write(content)
+    jobs.raw_export_lines(spark, os.path.join(scratch_dir, "from"), os.path.join(scratch_dir, "to"))
+    tables = PublishedTables(spark, os.path.join(scratch_dir, "to"))
+    assert sorted(map(tuple, tables.read("export_lines").collect())) == [("bzw", 1, "tbl;A"), ("bzw", 2, "rec;1")]
+    assert [tuple(r) for r in tables.read("line_file_lines").collect()] == [("lin/1.j26", 1, "FW000H")]
+
+
 def test_user_route_types(spark):
     texts = ["type;route_type", "bus;3", "", "cable ;6", "a;b;4", "bus;2", "x;none"]
     lines = spark.createDataFrame([("mapping_route_types.txt", i, t) for i, t in enumerate(texts)], "file string, line_no long, text string")
