@@ -145,9 +145,7 @@ class Conversion:
         missing = tt.filter(F.col("ft_line").isNull()).select(
             "file", "line_no", F.lit("pattern_missing").alias("reason")
         )
-        short = tt.filter(
-            F.col("valid") & F.col("deltas").isNotNull() & (F.size("deltas") < F.size("stops"))
-        ).select("file", "line_no", F.lit("pattern_short").alias("reason"))
+        short = tt.filter("short").select("file", "line_no", F.lit("pattern_short").alias("reason"))
         unmapped = R.unmapped_type_rejects(self.resolved_routes)
         no_file = self.catalog.filter(~F.col("has_file")).select(
             "file", F.col("catalog_line").alias("line_no"), F.lit("file_missing").alias("reason")

@@ -3,9 +3,14 @@
 Design: the few header records of a file (stop lists, platform records,
 timing patterns, headsign rules) are reduced to small keyed tables; every trip
 record is joined to the header versions in force at its position (as-of joins
-by file and line number).  The stop times of a trip are then computed inside
-its row with array expressions – cumulative minutes, dwell merging and stop
-headsigns need no window and no shuffle by trip – and exploded at the end.
+by file and line number).
+
+Trip records are shuffled twice at most: by file and trip key, where repeated
+trips and the rules for single trips meet, and by file and block of lines for
+all other headers.  Running times are summed up once for each timing pattern,
+and repeated stops are found once for each stop list.  A trip lines the two up
+inside its row and adds its start; stop times need no window and no shuffle by
+trip, and are exploded at the end.
 """
 
 from __future__ import annotations
@@ -14,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.text import clock
-from railyard.operators.asof import asof_join
+from railyard.operators.asof import asof_join, block_of, in_blocks
 from railyard.operators.keep_last import keep_last
 from railyard.sources.line_files import fw_records, ft_records, headsign_rules, st_records, trip_records
 
@@ -23,14 +28,20 @@ def trip_id_of(line_key: Column, direction: Column, day_type: Column, restrictio
     return F.concat(line_key, direction, day_type, F.coalesce(restriction, F.lit("")), trip_key)
 
 
+SAME_KEY = ["line_key", "direction", "day_type", "trip_key"]
+
+
 def winning_trips(cat_lines: DataFrame) -> DataFrame:
-    """Decoded trip records of catalog files, the later line winning per trip_id."""
+    """Decoded trip records of catalog files, the later line winning per trip_id.
+
+    The rows are partitioned by ``SAME_KEY``, of which each trip_id is made.
+    """
     fa = trip_records(cat_lines)
     fa = fa.withColumn(
         "trip_id",
         trip_id_of(F.col("line_key"), F.col("direction"), F.col("day_type"), F.col("restriction"), F.col("trip_key")),
     )
-    return keep_last(fa, ["trip_id"], ["file", "line_no"])
+    return keep_last(fa.repartition(*SAME_KEY), [*SAME_KEY, "trip_id"], ["file", "line_no"])
 
 
 def stop_list_versions(cat_lines: DataFrame) -> DataFrame:
@@ -104,6 +115,32 @@ def _stop_rule_sets(rules: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+def _places(versions: DataFrame) -> DataFrame:
+    """Stop lists as ``places``: each stop with its position and whether the stops beside it are the same."""
+    stop = lambda i: F.get("stops", i)
+    place = lambda s, i: F.struct(
+        i.alias("seq"),
+        F.get("stations", i).alias("station_id"),
+        s.alias("stop_id"),
+        F.coalesce(stop(i + 1) == s, F.lit(False)).alias("again"),
+        F.when(i > 1, stop(i - 1) == s).otherwise(False).alias("before"),
+    )
+    return versions.select("file", "mark_line", "valid", F.transform("stops", place).alias("places"))
+
+
+def _times(patterns: DataFrame) -> DataFrame:
+    """Timing patterns as ``times``: minutes since the start at each stop, with the minutes to the next one.
+
+    Stops that the pattern skips have no minutes of their own.
+    """
+    delta = lambda i: F.get("deltas", i)
+    minutes = lambda i: F.aggregate(F.slice("deltas", 1, i + 1), F.lit(0), lambda total, d: total + F.coalesce(d, F.lit(0)))
+    time = lambda d, i: F.struct(
+        F.when(d.isNotNull(), minutes(i)).alias("minutes"), delta(i + 1).alias("next"), F.when(i > 0, delta(i - 1)).isNotNull().alias("served_before")
+    )
+    return patterns.select("file", "pattern_id", F.col("line_no").alias("ft_line"), F.transform("deltas", time).alias("times"))
+
+
 def trip_table(cat_lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """One row per winning trip with everything needed for its stop times.
 
@@ -112,34 +149,30 @@ def trip_table(cat_lines: DataFrame, headers: DataFrame | None = None) -> DataFr
 
     Columns: trip_id, file, line_no, line_key, route_id, direction, day_type,
     trip_key, restriction, service_id, pattern_id, start_min, vehicle_type,
-    train, trip_headsign, version_line, valid, stations, stops, ft_line,
-    deltas, stop_rules.
+    train, trip_headsign, version_line, valid, places, ft_line, times,
+    stop_rules.
     """
     headers = cat_lines if headers is None else headers
-    trips = winning_trips(cat_lines)
-    versions = stop_list_versions(headers)
-    trips = asof_join(
-        trips,
-        versions.select("file", "mark_line", "valid", "stations", "stops"),
-        ["file"],
-        "line_no",
-        "mark_line",
-        how="left",
-    ).withColumnRenamed("mark_line", "version_line")
-    ft = ft_records(headers).select("file", "pattern_id", F.col("line_no").alias("ft_line"), "deltas")
-    trips = asof_join(trips, ft, ["file", "pattern_id"], "line_no", "ft_line", how="left")
-
     rules = headsign_rules(headers)
     all_rules = rules.filter("all_trips")
     one_rules = rules.filter(~F.col("all_trips"))
     gkeys = ["file", "direction", "day_type"]
-    tkeys = gkeys + ["trip_key"]
+    tkeys = ["file", *SAME_KEY]
     trip_all = _best_rule(all_rules.filter(F.col("start_stop") == 1), gkeys).withColumnRenamed("rule", "h_all")
     trip_one = _best_rule(one_rules.filter(F.col("start_stop") == 0), tkeys).withColumnRenamed("rule", "h_one")
     stop_all = _stop_rule_sets(all_rules.filter(F.col("start_stop") != 1), gkeys).withColumnRenamed("rules", "s_all")
     stop_one = _stop_rule_sets(one_rules.filter(F.col("start_stop") != 0), tkeys).withColumnRenamed("rules", "s_one")
-    trips = trips.join(trip_all, gkeys, "left").join(trip_one, tkeys, "left")
-    trips = trips.join(stop_all, gkeys, "left").join(stop_one, tkeys, "left")
+
+    trips = winning_trips(cat_lines).join(trip_one.join(stop_one, tkeys, "full"), tkeys, "left")
+
+    trips = trips.withColumn("block", block_of(F.col("line_no"))).repartition("file", "block")
+    last_lines = cat_lines.groupBy("file").agg(F.max("line_no").alias("last_line"))
+    versions = _places(stop_list_versions(headers))
+    trips = asof_join(trips, versions, ["file"], "line_no", "mark_line", how="left", last_lines=last_lines).withColumnRenamed("mark_line", "version_line")
+    trips = asof_join(trips, _times(ft_records(headers)), ["file", "pattern_id"], "line_no", "ft_line", how="left", last_lines=last_lines)
+    group_rules = trip_all.join(stop_all, gkeys, "full")
+    until = F.greatest(F.col("h_all.line_no"), F.array_max(F.transform("s_all", lambda r: r["line_no"])))  # a rule holds for the trips above it
+    trips = trips.join(in_blocks(group_rules, F.lit(0), until), [*gkeys, "block"], "left")
 
     def after(rule):
         return F.when(rule["line_no"] > F.col("line_no"), rule)
@@ -166,10 +199,9 @@ def trip_table(cat_lines: DataFrame, headers: DataFrame | None = None) -> DataFr
         best["headsign"].alias("trip_headsign"),
         "version_line",
         "valid",
-        "stations",
-        "stops",
+        "places",
         "ft_line",
-        "deltas",
+        "times",
         stop_rules.alias("stop_rules"),
     )
 
@@ -188,62 +220,36 @@ def build_trips(trips: DataFrame) -> DataFrame:
 
 
 def with_calls(trips: DataFrame) -> DataFrame:
-    """Add ``calls``: served positions of the trip with times and dwell merging.
+    """``calls`` in place of the headers: served positions of the trip with times and dwell merging.
 
     Each element: seq, station_id, stop_id, time_min (arrival), departure_min,
-    keep (false for the second row of a merged dwell), stop_headsign.
+    keep (false for the second row of a merged dwell), stop_headsign.  A trip
+    whose timing pattern ends before its stop list is ``short``.
     """
-    n = F.least(F.size("stops"), F.size("deltas"))
-    deltas = F.col("deltas")
-    stops = F.col("stops")
-
-    def arrival(i):
-        return F.col("start_min") + F.aggregate(
-            F.slice(deltas, 1, i + 1), F.lit(0), lambda acc, x: acc + F.coalesce(x, F.lit(0))
-        )
-
-    positions = F.when(
-        F.col("valid") & F.col("deltas").isNotNull() & (n > 0),
-        F.transform(
-            F.sequence(F.lit(0), n - 1),
-            lambda i: F.struct(
-                i.alias("seq"),
-                F.get(deltas, i).alias("delta"),
-                F.get(F.col("stations"), i).alias("station_id"),
-                F.get(stops, i).alias("stop_id"),
-                arrival(i).alias("time_min"),
-                (
-                    (i + 1 < n)
-                    & F.get(deltas, i + 1).isNotNull()
-                    & (F.get(stops, i + 1) == F.get(stops, i))
-                ).alias("next_same"),
-                ((i > 1) & F.get(deltas, i - 1).isNotNull() & (F.get(stops, i - 1) == F.get(stops, i))).alias(
-                    "prev_same"
-                ),
-            ),
-        ),
-    )
-    served = F.filter(positions, lambda p: p["delta"].isNotNull())
 
     def headsign_at(seq):
         cands = F.filter(F.col("stop_rules"), lambda r: seq >= r["start_stop"] - 1)
         return F.array_max(F.transform(cands, lambda r: F.struct(r["line_no"], r["headsign"])))["headsign"]
 
-    calls = F.transform(
-        served,
-        lambda p: F.struct(
-            p["seq"].alias("seq"),
-            p["station_id"].alias("station_id"),
-            p["stop_id"].alias("stop_id"),
-            p["time_min"].alias("time_min"),
-            F.when(p["next_same"], p["time_min"] + F.get(deltas, p["seq"] + 1)).otherwise(p["time_min"]).alias(
-                "departure_min"
-            ),
-            (p["next_same"] | ~p["prev_same"]).alias("keep"),
-            headsign_at(p["seq"]).alias("stop_headsign"),
-        ),
-    )
-    return trips.withColumn("calls", calls)
+    def call(at):
+        place, time = at["places"], at["times"]
+        dwells = place["again"] & time["next"].isNotNull()
+        arrival = F.col("start_min") + time["minutes"]
+        return F.struct(
+            place["seq"].alias("seq"),
+            place["station_id"].alias("station_id"),
+            place["stop_id"].alias("stop_id"),
+            arrival.alias("time_min"),
+            F.when(dwells, arrival + time["next"]).otherwise(arrival).alias("departure_min"),
+            (dwells | ~(place["before"] & time["served_before"])).alias("keep"),
+            headsign_at(place["seq"]).alias("stop_headsign"),
+        )
+
+    # The longer of the two lists is cut off.
+    served = F.filter(F.arrays_zip("places", "times"), lambda at: at["places"].isNotNull() & at["times"]["minutes"].isNotNull())
+    calls = F.when(F.col("valid"), F.transform(served, call)).alias("calls")
+    short = (F.col("valid") & (F.size("times") < F.size("places")) & F.col("times").isNotNull()).alias("short")
+    return trips.select("*", calls, short).drop("places", "times", "stop_rules")
 
 
 def stop_events(trips_with_calls: DataFrame) -> DataFrame:

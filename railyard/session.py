@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 # how the trip records of a very large line file are spread over several
 # tasks in the interval joins by file.  Skewed partitions are split even
 # where that costs an extra shuffle, since one line file may hold a large
-# share of all trips.
+# share of all trips.  Joins and groupings reuse a partitioning by some of their
+# keys, such as that of the trips by file and block of lines.
 _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
