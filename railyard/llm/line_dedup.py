@@ -7,10 +7,10 @@ but the one with the largest id.
 
 Only hashes of the keys are shuffled, never lines.  They are dealt out by range
 over (key, shard of the document), so a line that a third of all documents hold
-is spread over many tasks, and written in that order.  A window over each key
-and shard, which shuffles them by hash and sorts them by document and position,
-finds the first line of each document.  The result is a sparse bitmap per document, with one 64-bit word for each 64 lines
-in which something goes.
+is spread over many tasks, and sorted by document and position within them.  The
+first line of each document with a key is read off in that order.  The result is
+a sparse bitmap per document, with one 64-bit word for each 64 lines in which
+something goes.
 
 Null and empty texts are one empty line.  Rows without a document id keep all
 lines and do not count.  Rows that repeat an id with the same text are one
@@ -56,14 +56,12 @@ def drop_bitmaps(documents: DataFrame, min_chars: int = 40, min_documents: int =
     """
     scratch = Scratch(documents.sparkSession, "line-dedup")
     order = [F.desc("doc_id"), F.asc("version"), F.asc("position")]
-    ranged = scratch.write(
-        line_positions(documents, min_chars).repartitionByRange("key", "shard").sortWithinPartitions("key", "shard", *order),
-        "lines",
-    )
+    ranged = line_positions(documents, min_chars).repartitionByRange("key", "shard").sortWithinPartitions("key", "shard", *order)
     before = F.lag("doc_id").over(Window.partitionBy("key", "shard").orderBy(*order))
-    firsts = ranged.withColumn("before", before).filter("before is null or before <> doc_id")
+    ranged = scratch.write(ranged.withColumn("first", ~before.eqNullSafe(F.col("doc_id"))), "lines")
     repeated = (
-        firsts.groupBy("key")
+        ranged.filter("first")
+        .groupBy("key")
         .agg(F.count(F.lit(1)).alias("n_documents"), F.max("doc_id").alias("keeper"))
         .filter(F.col("n_documents") >= min_documents)
         .select("key", "keeper")

@@ -25,7 +25,7 @@ from railyard.llm import (
     url_filter,
     whitening,
 )
-from railyard.llm.expressions import whole_numbers
+from railyard.llm.expressions import version, whole_numbers
 from railyard.session import Scratch
 
 
@@ -102,10 +102,10 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Class and number of direct links of every document; one document of each class is kept."""
-    documents = _table(spark, folder, "documents").select("doc_id")
-    found = near_documents.near_duplicates(_table(spark, folder, "documents")).withColumnRenamed("doc_id", "found")
+    documents = _table(spark, folder, "documents")
+    found = near_documents.near_duplicates(documents)
     class_id = F.coalesce("class_id", "doc_id")
-    return documents.join(found, F.col("doc_id") == F.col("found"), "left").select(
+    return documents.select("doc_id", version(F.col("text")).alias("version")).join(found, ["doc_id", "version"], "left").select(
         "doc_id", class_id.alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"), (class_id == F.col("doc_id")).alias("kept")
     )
 

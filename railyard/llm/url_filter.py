@@ -9,12 +9,15 @@ fits are judged by their host's place in the link graph:
 * Distrust starts at hosts whose pages the rules mostly block and runs against
   the links, from a blocked host to those that link to it.
 
-A host is blocked when its distrust exceeds its trust by ``threshold`` times
-the mean score or more; a host that neither reaches is allowed.
+A host whose pages are all blocked starts with a distrust of ``1 - DAMPING``.  A
+host is blocked when its distrust exceeds its trust by ``threshold`` times that
+or more, so links between other hosts don't matter to it; a host that neither
+reaches is allowed.
 
 Links are counted per pair of hosts before any join, so a host with a third of
 all pages adds few rows.  A page without ``://`` in its url has an empty host
-and path.
+and path.  Rows that repeat a page id are judged one by one, and a table
+without pages gives one without rows.
 """
 
 from __future__ import annotations
@@ -79,16 +82,13 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagate(seeds: DataFrame, links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """Personalised PageRank: ``seeds(host, weight)``, ``links(source, target, links)`` -> ``(host, score)``.
 
-    Scores sum up to one at most; what reaches a host without links ends there.
+    Scores sum up to the weights at most; what reaches a host without links ends there.
     """
-    total = seeds.agg(F.sum("weight").alias("total")).first().total
-    if not total:
-        return seeds.select("host", F.lit(0.0).alias("score")).limit(0)
-    start = seeds.select("host", (F.col("weight") / total).alias("start"))
+    start = seeds.select("host", F.col("weight").alias("start"))
     out = links.groupBy("source").agg(F.sum("links").alias("out"))
     shares = scratch.write(links.join(out, "source").select("source", "target", (F.col("links") / F.col("out")).alias("share")), f"{name}-shares")
-    if shares.isEmpty():
-        return start.select("host", F.col("start").alias("score"))
+    if shares.isEmpty():  # every round would leave the same
+        return start.select("host", ((1 - DAMPING) * F.col("start")).alias("score"))
     scores = start.select("host", F.col("start").alias("score"))
     for done in range(1, ROUNDS + 1):
         moved = shares.join(scores, F.col("source") == F.col("host")).select(F.col("target").alias("host"), (DAMPING * F.col("score") * F.col("share")).alias("score"))
@@ -109,9 +109,8 @@ def judge_hosts(judged: DataFrame, links: DataFrame, threshold: float = 0.5) ->
     backwards = links.select(F.col("target").alias("source"), F.col("source").alias("target"), "links")
     trust = propagate(seeds("allowed"), links, scratch, "trust").withColumnRenamed("score", "trust")
     distrust = propagate(seeds("blocked"), backwards, scratch, "distrust").withColumnRenamed("score", "distrust")
-    mean = 1.0 / max(hosts.count(), 1)
     scored = hosts.select("host").join(trust, "host", "left").join(distrust, "host", "left").na.fill(0.0, ["trust", "distrust"])
-    bad = F.col("distrust") - F.col("trust") >= threshold * mean
+    bad = F.col("distrust") - F.col("trust") >= threshold * (1 - DAMPING)
     return scored.select("host", "trust", "distrust", F.when(bad, "block").otherwise("allow").alias("host_verdict"))
 
 

@@ -62,6 +62,30 @@ def test_one_document_of_each_class_stays(spark):
     assert near_documents.drop_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_under_a_repeated_id_are_judged_apart(spark):
+    rng = random.Random(15)
+    a, b, c = (sentence(rng, 60) for _ in range(3))
+    docs = documents(spark, [(3, a), (5, a), (5, b), (5, c), (7, c), (7, c)])
+    got = {tuple(r)[::2] + (r.n_links,) for r in near_documents.near_duplicates(docs).collect()}
+    assert got == {(3, 3, 1), (5, 3, 1), (5, 5, 0), (5, 5, 2), (7, 5, 2)}
+    kept = near_documents.drop_near_duplicates(docs)
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == sorted([(3, a), (5, b), (5, c)])
+
+
+def test_long_chains_are_compared_band_by_band(spark, monkeypatch):
+    """Each text shares most words with its neighbours in the chain and none with texts further away."""
+    words = sentence(random.Random(16), 5_000).split()
+    words = [f"{w}{i}" for i, w in enumerate(words)]
+    texts = {i: " ".join(words[i * 20 : i * 20 + 200]) for i in range(60)}
+    texts |= {100 + i: " ".join(words[3_000 + i * 8 : 3_200 + i * 8]) for i in range(60)}
+    monkeypatch.setattr(linking, "BLOCK", 10)
+    compared = []
+    in_cells = linking.in_cells
+    monkeypatch.setattr(linking, "in_cells", lambda members: compared.append(in_cells(members).select("*")) or compared[-1])
+    assert check_documents(spark, texts).sum() > 200
+    assert compared[0].filter("band > 0").count() > 0
+
+
 def test_bands_reach_the_target():
     for threshold, recall in ((0.8, 0.999), (0.5, 0.9), (0.9, 0.99)):
         bands, rows = near_documents.bands_for(threshold, recall)

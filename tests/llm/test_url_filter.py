@@ -60,4 +60,12 @@ def test_propagation_equals_power_iteration(spark):
     seeds = spark.createDataFrame([(f"h{i}", float(start[i] * 7)) for i in range(3)], "host string, weight double")
     links = spark.createDataFrame(edges, "source string, target string, links long")
     got = {r.host: r.score for r in U.propagate(seeds, links, Scratch(spark, "test"), "t").collect()}
-    assert np.allclose([got.get(f"h{i}", 0.0) for i in range(n)], want)
+    assert np.allclose([got.get(f"h{i}", 0.0) for i in range(n)], want * 7)
+
+
+def test_links_between_other_hosts_change_no_verdict(spark):
+    """Many blocked hosts, a page of each without a rule, and one link elsewhere."""
+    rows = [(i, f"https://h{i % 8}.net/{'fr' if i < 16 else 'xx'}/{i}", "") for i in range(24)] + [(30, "https://a.org/1", ""), (31, "https://b.org/1", "")]
+    linked = [*rows[:-1], (31, "https://b.org/1", '<a href="https://a.org/1">x</a>')]
+    verdicts = [{r.page_id: r.verdict for r in U.filter_urls(pages(spark, t)).collect()} for t in (rows, linked)]
+    assert verdicts[0] == verdicts[1] == {i: "block" if i < 24 else "allow" for i, _, _ in rows}
