@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 from rows import ODD_TEXTS, documents, sentence
 
 from railyard.llm import linking, near_documents, near_vectors
@@ -118,3 +119,25 @@ def test_vectors_against_all_pairs(spark):
 def test_vectors_without_any_usable(spark):
     assert [tuple(r) for r in near_vectors.near_vectors(vectors(spark, [(4, None)])).collect()] == [(4, 0, 4)]
     assert near_vectors.near_vectors(vectors(spark, [])).count() == 0
+
+
+def test_vectors_of_every_length_are_compared(spark):
+    rows = [(1, [1.0, 2.0, 3.0]), (2, [1.0, 2.0, 3.0]), (3, [2.0, 4.0, 6.0]), (4, [1.0, 2.0]), (5, [1.0, 2.01]), (6, [1.0, 2.0, 0.0]), (7, [5.0] * 9)]
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors.near_vectors(vectors(spark, rows)).collect()}
+    assert got == {1: (2, 1), 2: (2, 1), 3: (2, 1), 4: (1, 4), 5: (1, 4), 6: (0, 6), 7: (0, 7)}
+
+
+@pytest.mark.parametrize("common", [0.0, 1.0, 2.0])
+def test_pairs_at_the_threshold_are_found_despite_a_common_direction(spark, common):
+    """``common`` is the length of the mean against the spread around it."""
+    random_ = np.random.default_rng(17)
+    spread = random_.normal(size=(1_500, 64))
+    spread[:, 0] += common * 8
+    unit = spread / np.linalg.norm(spread, axis=1, keepdims=True)
+    other = near_vectors.partners(unit, 0.9501)[1]
+    points = np.concatenate([unit, other]).astype("f4")
+    exact = points.astype("f8") / np.linalg.norm(points.astype("f8"), axis=1, keepdims=True)
+    linked = exact @ exact.T >= 0.95
+    np.fill_diagonal(linked, False)
+    got = near_vectors.near_vectors(vectors(spark, [(i, p.tolist()) for i, p in enumerate(points)])).agg({"n_links": "sum"}).first()[0]
+    assert 0.9 * linked.sum() <= got <= linked.sum() and linked.sum() >= 3_000
