@@ -45,3 +45,12 @@ def test_headers_hold_in_later_blocks(spark, monkeypatch):
     for trip, _, _, stop, *_ in sorted(results[0][1], key=lambda r: (r[0], r[4])):
         stops.setdefault(trip[-4:], []).append(stop)
     assert stops["0005"] == stops["0001"] and stops["0007"] == stops["0008"] == ["1000005", "1000006"]
+
+
+def test_trips_of_one_run_are_counted_before_their_calls_are_listed(spark):
+    # Made up: one more trip with the stop list and timing pattern of another.
+    conv = Conversion(tiny_export(spark, [*LINE_FILE, (30, fa("H", "0", "0005", "1000", "00001"))]))
+    listed = conv.calls_by_run("service_id").collect()
+    runs = {(r.version_line, r.ft_line) for r in conv.trip_table.collect() if r.ft_line}
+    assert max(r.n for r in listed) > 1 and len(listed) <= len(runs) * max(r.call.seq + 1 for r in listed)
+    assert sum(r.n for r in listed) == conv.stop_times.count()
