@@ -54,3 +54,10 @@ def test_trips_of_one_run_are_counted_before_their_calls_are_listed(spark):
     runs = {(r.version_line, r.ft_line) for r in conv.trip_table.collect() if r.ft_line}
     assert max(r.n for r in listed) > 1 and len(listed) <= len(runs) * max(r.call.seq + 1 for r in listed)
     assert sum(r.n for r in listed) == conv.stop_times.count()
+
+
+def test_written_trip_table_names_runs_instead_of_repeating_their_calls(spark):
+    conv, lazy = Conversion(tiny_export(spark), reuse=True), Conversion(tiny_export(spark))
+    assert "calls" not in conv.trip_table.columns
+    assert sorted(conv.stop_times.collect()) == sorted(lazy.stop_times.collect())
+    assert {r.trip_id: r.shape_id for r in conv.apply_shapes().collect()} == {r.trip_id: r.shape_id for r in conv.trips.collect()}
