@@ -16,3 +16,9 @@ def test_events_elsewhere_are_dropped_before_the_match(spark):
     )
     kept = lambda side: [r.trip_id for r in TR.events_at_places(events, rules, side).collect()]
     assert kept("from") == ["t1"] and kept("to") == ["t4"]
+
+
+def test_trips_of_lines_without_rules_are_dropped_before_their_calls_are_looked_up(spark):
+    trips = spark.createDataFrame([("t1", "1", "H", "0"), ("t2", "3", "H", "0")], "trip_id string, line_key string, direction string, day_type string")
+    rules = spark.createDataFrame([("1", "H", "0", 7)], "from_line string, from_dir string, from_day string, from_station int")
+    assert [r.trip_id for r in TR.events_at_places(trips, rules, "from").collect()] == ["t1"]
