@@ -7,6 +7,7 @@ import math
 import pandas as pd
 import pytest
 
+from railyard.plans import analytics as A
 from railyard.plans.feed import Conversion
 from railyard.sources.tables import load_export
 
@@ -104,3 +105,12 @@ def test_headway_quantiles_within_rank_band(feed):
             assert lo <= p <= hi
         n_checked += 1
     assert n_checked > 100
+
+
+def test_headways_shuffle_departures_once(spark):
+    # Made up: two departures at 8:00 and one at 8:10.
+    rows = [("s", 480, 2, ("a", 0)), ("s", 480, 1, ("a", 10))]
+    calls = spark.createDataFrame(rows, "service_id string, start_min int, n long, call struct<stop_id: string, departure_min: int>")
+    got = A.approx_headway_quantiles(calls)
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [(r.n_gaps, r.p50) for r in got.collect()] == [(2, 5.0)]
