@@ -61,3 +61,17 @@ def test_written_trip_table_names_runs_instead_of_repeating_their_calls(spark):
     assert "calls" not in conv.trip_table.columns
     assert sorted(conv.stop_times.collect()) == sorted(lazy.stop_times.collect())
     assert {r.trip_id: r.shape_id for r in conv.apply_shapes().collect()} == {r.trip_id: r.shape_id for r in conv.trips.collect()}
+
+
+def test_texts_of_line_files_are_not_shuffled(spark, small_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    conv = Conversion(load_export(spark, small_dir))
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = conv.catalog_lines._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in next(line for line in plan.splitlines() if "Join" in line)
+        assert "headsign" not in conv.stop_time_order_check()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
