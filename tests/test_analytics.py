@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pandas as pd
@@ -114,3 +115,19 @@ def test_headways_shuffle_departures_once(spark):
     got = A.approx_headway_quantiles(calls)
     assert got._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
     assert [(r.n_gaps, r.p50) for r in got.collect()] == [(2, 5.0)]
+
+
+def test_counts_follow_the_weeks_of_services_instead_of_their_dates(spark):
+    # Made up: service "w" runs on 20 Mondays but for the fifth, service "x" on one of them and on the Tuesday after it.
+    monday = dt.date(2026, 6, 1)
+    days = [("w", monday + dt.timedelta(weeks=i)) for i in range(20) if i != 4] + [("x", monday), ("x", monday + dt.timedelta(days=1))]
+    running = spark.createDataFrame(days, "service_id string, service_date date")
+    changes = A.weekly_changes(running).groupBy("service_id").count().collect()
+    assert {r.service_id: r["count"] for r in changes} == {"w": 4, "x": 4}
+    counts = spark.createDataFrame([("s", "w", 2), ("s", "x", 3), ("t", "x", 1)], "stop_id string, service_id string, n long")
+    want = {}
+    for stop, service, n in [("s", "w", 2), ("s", "x", 3), ("t", "x", 1)]:
+        for day in (d for s, d in days if s == service):
+            want[stop, day] = want.get((stop, day), 0) + n
+    got = A.on_dates(counts, running, ["stop_id"]).collect()
+    assert len(got) == len(want) and {(r.stop_id, r.service_date): r.n for r in got} == want
