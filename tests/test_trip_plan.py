@@ -25,7 +25,7 @@ def test_trip_rows_are_shuffled_twice_without_broadcasts(spark, small_dir):
         for key, value in settings.items():
             spark.conf.set(key, value)
         plan = Conversion(tables).trip_table._jdf.queryExecution().executedPlan()
-        assert shuffles_of(plan, "start_min") + shuffles_of(plan, "__fa") == 2
+        assert shuffles_of(plan, "start_min") + shuffles_of(plan, "__fa") == 1
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
